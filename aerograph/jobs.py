@@ -167,3 +167,17 @@ duplicate_code_airports = _structure("duplicate_code_airports")
 elevation_extremes_by_country = _structure("elevation_extremes_by_country")
 airport_null_profile = _structure("airport_null_profile")
 typed_graph_validation = _structure("typed_graph_validation")
+
+
+# -- GraphML feed declarations ------------------------------------------------------
+
+
+def graphml_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Key declarations of each feed file checked against the fixed schemas,
+    from the feed's ``graphml_files`` and ``graphml_keys`` tables."""
+    from aerograph.sources import graphml
+    from aerograph.sources.tables import read_table
+
+    return graphml.key_audit(
+        read_table(spark, tables_dir, "graphml_files"), read_table(spark, tables_dir, "graphml_keys")
+    )
