@@ -181,3 +181,24 @@ def graphml_key_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return graphml.key_audit(
         read_table(spark, tables_dir, "graphml_files"), read_table(spark, tables_dir, "graphml_keys")
     )
+
+
+def graphml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the typed tables as GraphML files to a fresh folder under the
+    checkpoint directory, read them back with the feed reader and report, per
+    written file, how many nodes and edges it holds."""
+    from aerograph.session import scratch_path
+    from aerograph.sources import graphml
+    from aerograph.sources.graphml_export import write_graphml
+
+    g = load_graph(spark, tables_dir)
+    out = scratch_path(spark, "graphml-export")
+    write_graphml(spark, g.vertices, g.edges, out)
+    feed = graphml.read_graphml(spark, out)
+    n = feed.nodes.groupBy("file_name").agg(F.count(F.lit(1)).alias("nodes"))
+    e = feed.edges.groupBy("file_name").agg(F.count(F.lit(1)).alias("edges"))
+    return feed.deliveries.select("file_name").join(n, "file_name", "left").join(e, "file_name", "left").select(
+        "file_name",
+        F.coalesce("nodes", F.lit(0)).cast("bigint").alias("nodes"),
+        F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
+    )

@@ -8,8 +8,19 @@ from collections import Counter
 import duckdb
 
 
-def duck_query(tables_dir: str, sql: str, tables=("graph_vertices", "graph_edges")):
+GRAPH_TABLES = (
+    "graph_vertices",
+    "graph_edges",
+    "graphml_files",
+    "graphml_keys",
+    "graphml_nodes",
+    "graphml_edges",
+)
+
+
+def duck_query(tables_dir: str, sql: str, tables=GRAPH_TABLES):
     con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
     for t in tables:
         con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{tables_dir}/{t}.parquet')")
     cur = con.execute(sql)
