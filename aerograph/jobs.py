@@ -202,3 +202,39 @@ def graphml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.coalesce("nodes", F.lit(0)).cast("bigint").alias("nodes"),
         F.coalesce("edges", F.lit(0)).cast("bigint").alias("edges"),
     )
+
+
+# -- graph algorithms ------------------------------------------------------------------
+
+# Airport the reachability example starts from.
+EXAMPLE_SOURCE_AIRPORT = 101
+
+
+def reachable_from_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.reachable_from_airport(load_graph(spark, tables_dir), EXAMPLE_SOURCE_AIRPORT)
+
+
+def reach_within_three_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.reach_within_stops(load_graph(spark, tables_dir), max_edges=3)
+
+
+def shortest_route_distance_to_sea(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.shortest_route_distance(load_graph(spark, tables_dir))
+
+
+def route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.route_components(load_graph(spark, tables_dir))
+
+
+def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.airport_pagerank(load_graph(spark, tables_dir))
