@@ -238,3 +238,22 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerograph.plans import algorithms
 
     return algorithms.airport_pagerank(load_graph(spark, tables_dir))
+
+
+# -- estimates and audits -------------------------------------------------------------
+
+
+def _estimates(name: str):
+    def run(spark: SparkSession, tables_dir: str) -> DataFrame:
+        from aerograph.plans import estimates
+
+        return getattr(estimates, name)(load_graph(spark, tables_dir))
+
+    run.__name__ = name
+    return run
+
+
+approx_distinct_origins = _estimates("approx_distinct_origins")
+approx_elevation_median = _estimates("approx_elevation_median")
+heavy_destinations = _estimates("heavy_destinations")
+route_distance_audit = _estimates("route_distance_audit")
