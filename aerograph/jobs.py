@@ -257,3 +257,55 @@ approx_distinct_origins = _estimates("approx_distinct_origins")
 approx_elevation_median = _estimates("approx_elevation_median")
 heavy_destinations = _estimates("heavy_destinations")
 route_distance_audit = _estimates("route_distance_audit")
+
+
+# -- streaming ------------------------------------------------------------------------------
+
+EDGE_TABLE_FILE = "graph_edges.parquet"
+
+
+def _run_stream(spark: SparkSession, result: DataFrame, purpose: str) -> DataFrame:
+    from aerograph.session import scratch_path
+    from aerograph.streaming.routes import start_to_parquet
+
+    root = scratch_path(spark, purpose)
+    q = start_to_parquet(result, f"{root}/out", f"{root}/checkpoint")
+    q.awaitTermination()
+    return spark.read.parquet(f"{root}/out")
+
+
+def streaming_direct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct routes into SEA from the edge table read as a stream (every row
+    that has arrived), written to an exactly-once Parquet sink."""
+    from aerograph.sources.tables import read_table
+    from aerograph.streaming import routes as sroutes
+
+    edges = sroutes.edge_stream(spark, tables_dir, EDGE_TABLE_FILE)
+    result = sroutes.direct_routes_stream(edges, read_table(spark, tables_dir, "graph_vertices"))
+    return _run_stream(spark, result, "stream-direct-routes")
+
+
+def streaming_one_stop_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-stop routes into SEA from the edge table read as a stream, either
+    leg arriving first."""
+    from aerograph.sources.tables import read_table
+    from aerograph.streaming import routes as sroutes
+
+    result = sroutes.one_stop_routes_stream(
+        lambda: sroutes.edge_stream(spark, tables_dir, EDGE_TABLE_FILE),
+        read_table(spark, tables_dir, "graph_vertices"),
+    )
+    return _run_stream(spark, result, "stream-one-stop-routes")
+
+
+def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Late or out-of-order feed files, with the feed's delivery table read as a
+    stream."""
+    from aerograph.session import scratch_path
+    from aerograph.streaming.late_files import LateFileReport, manifest_stream
+
+    root = scratch_path(spark, "late-files")
+    job = LateFileReport(spark, f"{root}/state")
+    q = job.start(manifest_stream(spark, tables_dir, "graphml_files.parquet"), f"{root}/checkpoint")
+    q.awaitTermination()
+    return job.report()

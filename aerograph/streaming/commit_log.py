@@ -1,0 +1,78 @@
+"""Batch-committed tables for ``foreachBatch`` sinks.
+
+Each micro-batch writes its rows into a fresh attempt folder, then records the
+attempt in a commit marker named after the batch id.  Readers see only
+committed attempts, so a batch is applied all or nothing, and a batch replayed
+after a crash finds its marker and is skipped: no output is written twice and
+nothing is ever deleted.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+
+
+class CommittedTables:
+    """A folder of named tables, each an append-only set of committed batches."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        jvm = spark.sparkContext._jvm
+        self._jvm = jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        conf = spark.sparkContext._jsc.hadoopConfiguration()
+        self._fs = self._path(self.root).getFileSystem(conf)
+
+    def _marker(self, batch_id: int):
+        return self._path(f"{self.root}/_commits/{batch_id:020d}")
+
+    def committed(self, batch_id: int) -> bool:
+        return self._fs.exists(self._marker(batch_id))
+
+    def attempt_dir(self, batch_id: int) -> str:
+        """A fresh folder for this attempt of ``batch_id``."""
+        return f"{self.root}/batches/{batch_id:020d}/{uuid.uuid4().hex}"
+
+    def write(self, attempt: str, table: str, df: DataFrame) -> None:
+        df.write.mode("error").parquet(f"{attempt}/{table}")
+
+    def commit(self, batch_id: int, attempt: str) -> None:
+        out = self._fs.create(self._marker(batch_id), False)
+        out.write(bytearray(attempt.encode("utf-8")))
+        out.close()
+
+    def _attempts(self, before: int | None = None) -> list[str]:
+        commits = self._path(f"{self.root}/_commits")
+        if not self._fs.exists(commits):
+            return []
+        out = []
+        for status in self._fs.listStatus(commits):
+            bid = int(status.getPath().getName())
+            if before is not None and bid >= before:
+                continue
+            stream = self._fs.open(status.getPath())
+            reader = self._jvm.java.io.BufferedReader(self._jvm.java.io.InputStreamReader(stream, "UTF-8"))
+            out.append((bid, reader.readLine()))
+            reader.close()
+        return [a for _, a in sorted(out)]
+
+    def last_committed(self) -> int | None:
+        commits = self._path(f"{self.root}/_commits")
+        if not self._fs.exists(commits):
+            return None
+        ids = [int(s.getPath().getName()) for s in self._fs.listStatus(commits)]
+        return max(ids) if ids else None
+
+    def read(self, table: str, schema, before: int | None = None, last_only: bool = False) -> DataFrame:
+        """Union of the committed batches of ``table`` (those before batch id
+        ``before`` when given; only the latest one with ``last_only``)."""
+        paths = [f"{a}/{table}" for a in self._attempts(before)]
+        paths = [p for p in paths if self._fs.exists(self._path(p))]
+        if last_only:
+            paths = paths[-1:]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
