@@ -309,3 +309,12 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     q = job.start(manifest_stream(spark, tables_dir, "graphml_files.parquet"), f"{root}/checkpoint")
     q.awaitTermination()
     return job.report()
+
+
+# -- learning --------------------------------------------------------------------------------
+
+
+def elevation_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans.learning import impute_elevations
+
+    return impute_elevations(load_graph(spark, tables_dir))
