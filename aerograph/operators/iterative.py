@@ -29,6 +29,14 @@ def _cut(df: DataFrame) -> DataFrame:
         df.unpersist()
 
 
+def _cut_counted(df: DataFrame) -> tuple[DataFrame, int]:
+    """``_cut`` that also returns the row count, observed while the checkpoint
+    is written (no extra job)."""
+    obs = Observation(f"rows-{uuid.uuid4().hex}")
+    out = _cut(df.observe(obs, F.count(F.lit(1)).alias("n")))
+    return out, obs.get["n"]
+
+
 def bfs_levels(
     sources: DataFrame,
     edges: DataFrame,
@@ -48,8 +56,8 @@ def bfs_levels(
         nxt = frontier.join(pairs, frontier["id"] == pairs["src"]).select(F.col("dst").alias("id")).distinct()
         for level in levels:
             nxt = nxt.join(level.select("id"), "id", "left_anti")
-        nxt = _cut(nxt)
-        if nxt.isEmpty():
+        nxt, found = _cut_counted(nxt)
+        if found == 0:
             break
         levels.append(nxt.withColumn("hops", F.lit(hop)))
         frontier = nxt
@@ -68,12 +76,17 @@ def shortest_paths_to(
     of ``targets`` (column ``id``) over weighted ``edges`` (``src, dst, w``;
     weights non-negative).  Returns ``(id, total, hops)`` including the targets
     at ``(0, 0)``.  Bellman-Ford from the targets backwards, relaxing only from
-    vertices that improved in the previous round."""
+    vertices that improved in the previous round; a target never improves,
+    because every candidate has at least one hop."""
     spark = targets.sparkSession
     ensure_checkpoint_dir(spark)
+    parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     w = _cut(edges.groupBy("src", "dst").agg(F.min("w").alias("w")))
-    tgt = _cut(targets.select("id").distinct())
-    best = _cut(tgt.select("id", F.lit(0).cast("bigint").alias("total"), F.lit(0).alias("hops")))
+    best = _cut(
+        targets.select("id").distinct().select(
+            "id", F.lit(0).cast("bigint").alias("total"), F.lit(0).alias("hops")
+        )
+    )
     frontier = best
     for _ in range(max_rounds):
         cand = (
@@ -82,17 +95,19 @@ def shortest_paths_to(
             .agg(F.min(F.struct((F.col("total") + F.col("w")).alias("total"), (F.col("hops") + 1).alias("hops"))).alias("c"))
             .select("id", "c.total", "c.hops")
         )
-        cand = cand.join(tgt, "id", "left_anti")
         old = best.select("id", F.struct("total", "hops").alias("o"))
         improved = (
             cand.join(old, "id", "left")
             .where(F.col("o").isNull() | (F.struct("total", "hops") < F.col("o")))
             .select("id", "total", "hops")
         )
-        improved = _cut(improved)
-        if improved.isEmpty():
+        improved, found = _cut_counted(improved)
+        if found == 0:
             break
-        best = _cut(best.join(improved.select("id"), "id", "left_anti").unionByName(improved))
+        # a union adds its inputs' partitions; coalesce keeps the count fixed
+        best = _cut(
+            best.join(improved.select("id"), "id", "left_anti").unionByName(improved).coalesce(parts)
+        )
         frontier = improved
     return best
 
@@ -134,11 +149,14 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
             .unionByName(smin.select("a", F.col("m").alias("b")))
             .distinct()
         )
-        small = _cut(small)
-        if small.exceptAll(cur).isEmpty() and cur.exceptAll(small).isEmpty():
-            cur = small
+        cur = _cut(small)
+        # Converged when the edges form disjoint stars: every vertex has at
+        # most one parent and no parent has a parent.  Each star is then a
+        # whole component around its smallest id.
+        nested = cur.join(cur.select(F.col("a").alias("b")), "b", "left_semi").select("a")
+        shared = cur.groupBy("a").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("a")
+        if nested.unionByName(shared).isEmpty():
             break
-        cur = small
     parent = cur.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
     return vertex_ids.select("id").join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
