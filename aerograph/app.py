@@ -113,7 +113,15 @@ def main(argv: list[str] | None = None) -> None:
     ap.add_argument("input", help="GraphML file or folder of GraphML files")
     ap.add_argument("--reports", default=",".join(ELEVATION_REPORTS))
     ap.add_argument("--out", default=None, help="output folder (default: beside the input)")
+    ap.add_argument(
+        "--checkpoint-dir",
+        default=None,
+        help="shared checkpoint folder, used only when spark.checkpoint.dir is not set",
+    )
     args = ap.parse_args(argv)
     spark = SparkSession.builder.appName("aerograph-reports").getOrCreate()
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None) and args.checkpoint_dir:
+        sc.setCheckpointDir(args.checkpoint_dir)
     for name, path in run(spark, args.input, tuple(args.reports.split(",")), args.out).items():
         print(f"{name}\t{path}")

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from aerograph.operators.graph import PropertyGraph
+from aerograph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, conform
 
 VERTEX_TABLE = "graph_vertices"
 EDGE_TABLE = "graph_edges"
@@ -18,11 +19,24 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(tables_dir, name))
 
 
-def load_graph(spark: SparkSession, tables_dir: str) -> PropertyGraph:
+def load_graph(spark: SparkSession, tables_dir: str, validate: bool = False) -> PropertyGraph:
     """The typed graph stored as ``graph_vertices`` and ``graph_edges`` Parquet
-    tables in ``tables_dir``.  Scans are lazy, so each query reads only the
-    columns and row groups it needs."""
-    return PropertyGraph(
-        read_table(spark, tables_dir, VERTEX_TABLE),
-        read_table(spark, tables_dir, EDGE_TABLE),
+    tables in ``tables_dir``.
+
+    Columns are selected in schema order and cast to the schema's types (casts
+    to the stored type vanish from the plan, so filters and column pruning still
+    reach the scans).  With ``validate`` the tables are checked first, and the
+    load fails on a null required column, a repeated id or an edge whose
+    endpoint is missing."""
+    g = PropertyGraph(
+        conform(read_table(spark, tables_dir, VERTEX_TABLE), VERTEX_SCHEMA, check_required=False),
+        conform(read_table(spark, tables_dir, EDGE_TABLE), EDGE_SCHEMA, check_required=False),
     )
+    if validate:
+        from aerograph.plans.structure import typed_graph_validation
+
+        problems = typed_graph_validation(g).groupBy("check").count().collect()
+        if problems:
+            found = ", ".join(f"{r['check']}: {r['count']}" for r in problems)
+            raise ValueError(f"graph tables in {tables_dir} are invalid ({found})")
+    return g
