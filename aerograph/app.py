@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerograph.operators.graph import PropertyGraph
 from aerograph.plans import containment, routes
-from aerograph.session import ensure_checkpoint_dir
+from aerograph.session import ensure_checkpoint_dir, materialize
 from aerograph.sources import graphml, reports
 
 ELEVATION_REPORTS = ("b2", "b22")
@@ -46,7 +46,12 @@ def load_graphml_graph(
     the vertex, edge and quarantine tables are written there as Parquet (and
     read back); otherwise the typed tables are checkpointed."""
     feed = graphml.read_graphml(spark, input_path, manifest=manifest)
-    v, e, q = graphml.vertex_table(feed), graphml.edge_table(feed), graphml.quarantine(feed)
+    ensure_checkpoint_dir(spark)
+    # Parse and type the files once; the three tables all derive from these.
+    nodes = materialize(graphml.typed_nodes(feed))
+    edges = materialize(graphml.typed_edges(feed))
+    v, e = graphml.latest_vertices(nodes), graphml.latest_edges(edges)
+    q = graphml.rejected(nodes, edges)
     if tables_out:
         base = tables_out.rstrip("/")
         v.write.parquet(f"{base}/vertices")
@@ -56,14 +61,13 @@ def load_graphml_graph(
             PropertyGraph(spark.read.parquet(f"{base}/vertices"), spark.read.parquet(f"{base}/edges")),
             spark.read.parquet(f"{base}/quarantine"),
         )
-    ensure_checkpoint_dir(spark)
-    return LoadedGraph(PropertyGraph(v.checkpoint(), e.checkpoint()), q)
+    return LoadedGraph(PropertyGraph(materialize(v), materialize(e)), q)
 
 
 def elevation_report_lines(spark: SparkSession, g: PropertyGraph) -> DataFrame:
     """``(report, line_no, line)`` for both elevation reports, computed from one
     checkpointed per-group histogram."""
-    hist = containment.elevation_histogram(g).checkpoint()
+    hist = materialize(containment.elevation_histogram(g))
     b2 = reports.elevation_list_lines(spark, containment.lists_from_histogram(hist))
     b22 = reports.elevation_average_lines(spark, containment.averages_from_histogram(hist))
     return b2.select(F.lit("b2").alias("report"), "line_no", "line").unionByName(
@@ -95,7 +99,7 @@ def run(
     g = load_graphml_graph(spark, input_path, manifest).graph
     written: dict[str, str] = {}
     if any(r in which for r in ELEVATION_REPORTS):
-        lines = elevation_report_lines(spark, g).checkpoint()
+        lines = materialize(elevation_report_lines(spark, g))
         for r in ELEVATION_REPORTS:
             if r in which:
                 written[r] = reports.write_numbered_report(

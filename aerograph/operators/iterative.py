@@ -15,18 +15,12 @@ import uuid
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from aerograph.session import ensure_checkpoint_dir, scoped_conf
+from aerograph.session import ensure_checkpoint_dir, materialize, scoped_conf
 
 
 def _cut(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` in the checkpoint folder and cut its lineage.  The
-    plan is persisted for the duration, so writing the checkpoint does not
-    compute it a second time."""
-    df = df.persist()
-    try:
-        return df.checkpoint(eager=True)
-    finally:
-        df.unpersist()
+    """Materialise ``df`` in the checkpoint folder and cut its lineage."""
+    return materialize(df)
 
 
 def _cut_counted(df: DataFrame) -> tuple[DataFrame, int]:

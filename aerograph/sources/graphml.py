@@ -161,7 +161,9 @@ def read_graphml(
             .alias("file_name"),
             "delivered_at",
         )
-    return GraphMLFeed(keys, nodes, edges, deliveries)
+    # Declarations are few (files x keys) but finding them parses every file;
+    # keep them after the first use instead of re-reading the feed.
+    return GraphMLFeed(keys.persist(), nodes, edges, deliveries.persist())
 
 
 # -- typing ------------------------------------------------------------------------
@@ -178,29 +180,37 @@ def _typed(raw: Column, dtype: T.DataType) -> Column:
 
 
 def _file_keys(keys: DataFrame, kind: str) -> DataFrame:
-    """Per file, the declarations that apply to ``kind`` elements."""
+    """Per file, two maps over the declarations that apply to ``kind``
+    elements: key id -> property name, and property name -> declared default."""
     k = keys.where(F.col("key_for") == kind).dropDuplicates(["file_name", "key_id"])
-    return k.groupBy("file_name").agg(
-        F.collect_list(F.struct("key_id", "attr_name", "default_value")).alias("fkeys")
+    names = k.groupBy("file_name").agg(
+        F.map_from_entries(F.collect_list(F.struct("key_id", "attr_name"))).alias("kmap")
     )
+    defaults = (
+        k.where(F.col("default_value").isNotNull() & F.col("attr_name").isNotNull())
+        .groupBy("file_name", "attr_name")
+        .agg(F.max("default_value").alias("default_value"))
+        .groupBy("file_name")
+        .agg(F.map_from_entries(F.collect_list(F.struct("attr_name", "default_value"))).alias("dmap"))
+    )
+    return names.join(defaults, "file_name", "left")
 
 
 def _resolve(props: list[tuple[str, T.DataType]]) -> list[Column]:
-    """Typed property columns from ``data`` and the file's ``fkeys``."""
-    out = []
-    fkeys = F.coalesce(
-        F.col("fkeys"),
-        F.array().cast("array<struct<key_id: string, attr_name: string, default_value: string>>"),
+    """Typed property columns: each data entry is named through the file's key
+    map once, then every property takes its last entry, or the declared
+    default when it has none."""
+    named = F.filter(
+        F.transform(
+            F.col("data"),
+            lambda d: F.struct(F.try_element_at(F.col("kmap"), d["key"]).alias("prop"), d["value"].alias("value")),
+        ),
+        lambda r: r["prop"].isNotNull(),
     )
+    out = []
     for prop, dtype in props:
-        ids = F.transform(F.filter(fkeys, lambda k: k["attr_name"] == F.lit(prop)), lambda k: k["key_id"])
-        vals = F.filter(F.col("data"), lambda d: F.array_contains(ids, d["key"]))
-        default = F.try_element_at(
-            F.filter(
-                fkeys, lambda k: (k["attr_name"] == F.lit(prop)) & k["default_value"].isNotNull()
-            ),
-            F.lit(-1),
-        )["default_value"]
+        vals = F.filter(named, lambda r: r["prop"] == F.lit(prop))
+        default = F.try_element_at(F.col("dmap"), F.lit(prop))
         raw = F.when(F.size(vals) > 0, F.try_element_at(vals, F.lit(-1))["value"]).otherwise(default)
         out.append(_typed(raw, dtype).alias(prop))
     return out
@@ -270,26 +280,41 @@ def _latest_by_id(typed: DataFrame, columns: list[str]) -> DataFrame:
     return latest.select("id", *[F.col("v")[c].alias(c) for c in columns if c != "id"])
 
 
+def latest_vertices(typed: DataFrame) -> DataFrame:
+    """The typed vertex table from typed node occurrences."""
+    return _latest_by_id(typed, VERTEX_SCHEMA.fieldNames())
+
+
+def latest_edges(typed: DataFrame) -> DataFrame:
+    """The typed edge table from typed edge occurrences."""
+    return _latest_by_id(typed, EDGE_SCHEMA.fieldNames())
+
+
+def rejected(typed_node_rows: DataFrame, typed_edge_rows: DataFrame) -> DataFrame:
+    """Quarantine rows (kind, file_name, element_id, reason) from typed occurrences."""
+    n = typed_node_rows.where(F.col("reason").isNotNull()).select(
+        F.lit("node").alias("kind"), "file_name", "element_id", "reason"
+    )
+    e = typed_edge_rows.where(F.col("reason").isNotNull()).select(
+        F.lit("edge").alias("kind"), "file_name", "element_id", "reason"
+    )
+    return n.unionByName(e)
+
+
 def vertex_table(feed: GraphMLFeed) -> DataFrame:
     """The typed 16-column vertex table of the feed, one row per valid id."""
-    return _latest_by_id(typed_nodes(feed), VERTEX_SCHEMA.fieldNames())
+    return latest_vertices(typed_nodes(feed))
 
 
 def edge_table(feed: GraphMLFeed) -> DataFrame:
     """The typed 5-column edge table of the feed, one row per valid id; edges
     naming an absent node are kept."""
-    return _latest_by_id(typed_edges(feed), EDGE_SCHEMA.fieldNames())
+    return latest_edges(typed_edges(feed))
 
 
 def quarantine(feed: GraphMLFeed) -> DataFrame:
     """Every rejected element occurrence: kind, file_name, element_id, reason."""
-    n = typed_nodes(feed).where(F.col("reason").isNotNull()).select(
-        F.lit("node").alias("kind"), "file_name", "element_id", "reason"
-    )
-    e = typed_edges(feed).where(F.col("reason").isNotNull()).select(
-        F.lit("edge").alias("kind"), "file_name", "element_id", "reason"
-    )
-    return n.unionByName(e)
+    return rejected(typed_nodes(feed), typed_edges(feed))
 
 
 def file_ledger(feed: GraphMLFeed) -> DataFrame:
