@@ -1,4 +1,4 @@
-"""The load-query-report job: read a GraphML graph, run the shipped queries and
+"""The load-query-report job: read a GraphML graph, run the elevation and route queries and
 write their text reports beside the input.
 
     python -m aerograph <input path> [--reports b2,b22,b1,b1-all] [--out DIR]

@@ -12,7 +12,7 @@ CONTINENT = "continent"
 ROUTE = "route"
 CONTAINS = "contains"
 
-# The destination the shipped route queries search for.
+# The destination the route queries search for by default.
 DEFAULT_DESTINATION = "SEA"
 
 

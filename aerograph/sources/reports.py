@@ -1,8 +1,8 @@
-"""Text reports, written the way the shipped job writes them.
+"""Text reports of the report job (``aerograph.app``).
 
 Report lines are DataFrames.  Each line carries its sort keys, and the file is
 written by Spark: one ordered partition when a single file is wanted (the
-default, matching the shipped job), or range-partitioned ordered parts for
+default, one file per report), or range-partitioned ordered parts for
 very large reports.  Rows never pass through the driver.  A single file is
 first written to a staging folder made for this call, then moved onto the
 target name, replacing any earlier report of that name.
