@@ -279,7 +279,9 @@ def elevation_extremes_by_country(g: PropertyGraph) -> DataFrame:
         "id", "code", "country", "elev"
     )
     ext = a.groupBy("country").agg(F.max("elev").alias("hi"), F.min("elev").alias("lo"))
-    j = a.join(ext, "country")
+    # one row per country: broadcast it so a country holding most airports is
+    # never a hot shuffle key
+    j = a.join(broadcast_if_small(ext), "country")
     hi = j.where(F.col("elev") == F.col("hi")).select("country", F.lit("highest").alias("side"), "id", "code", "elev")
     lo = j.where(F.col("elev") == F.col("lo")).select("country", F.lit("lowest").alias("side"), "id", "code", "elev")
     return hi.unionByName(lo)
