@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from aerograph.functions.predicates import is_airport
 from aerograph.operators.graph import PropertyGraph
+from aerograph.operators.joins import broadcast_if_small
 from aerograph.plans.structure import airport_route_edges
 
 QUANTILE_ACCURACY = 10_000
@@ -42,9 +43,11 @@ def _fit(labelled: DataFrame, targets: DataFrame, pairs: DataFrame) -> DataFrame
         .groupBy("id")
         .agg(_median("elev").alias("nb_med"))
     )
+    # per-country and per-region medians are one row per group: size-checked
+    # broadcasts, so a country holding most airports is no hot shuffle key
     t = (
-        targets.join(by_country, "country", "left")
-        .join(by_region, "region", "left")
+        targets.join(broadcast_if_small(by_country), "country", "left")
+        .join(broadcast_if_small(by_region), "region", "left")
         .join(nb, "id", "left")
     )
     base = F.coalesce(F.col("country_med"), F.lit(overall).cast("double"))
