@@ -91,7 +91,7 @@ def drop_repeated_spans(docs: DataFrame, window: int = 20) -> DataFrame:
     marks = spool(repeated_paths(texts, word_codes, window, ANCHOR_WORDS, within=True), "repeated-spans")
     gathered = lambda df, name, column: df.groupBy("doc").agg(F.collect_list(column).alias(name))
     branching = gathered(marks.where("NOT repeats"), "paths", "path")
-    edges = texts.join(branching, "doc", "left").mapInPandas(open_paths(window), "edge long, doc long, start long")
+    edges = texts.join(branching, "doc", "left").withColumn("doc", F.col("doc").cast("string")).mapInPandas(open_paths(window), "edge long, doc long, start long")
     order = F.rank().over(W.partitionBy("edge").orderBy("doc", "start"))
     later = edges.withColumn("order", order).where("order > 1")
     cuts = gathered(later, "edges", F.col("edge").bitwiseXOR(F.shiftleft("start", 24)))

@@ -176,7 +176,7 @@ def drop_repeated_strings(docs: DataFrame, window: int = 50) -> DataFrame:
     marks = spool(repeated_paths(texts, byte_codes, window, ANCHOR_BYTES, within=False), "repeated-strings")
     gathered = lambda df, name, column: df.groupBy("doc").agg(F.collect_list(column).alias(name))
     unlike = gathered(marks.where("NOT repeats"), "paths", "path")
-    pieces = texts.join(unlike, "doc", "left").mapInPandas(open_paths(window), "anchor long, doc long, path long, piece binary")
+    pieces = texts.join(unlike, "doc", "left").withColumn("doc", F.col("doc").cast("string")).mapInPandas(open_paths(window), "anchor long, doc long, path long, piece binary")
     partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         earlier_strings(window), "doc long, path long, strings array<int>"
     )
