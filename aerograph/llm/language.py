@@ -32,10 +32,12 @@ NO_LETTERS = re.compile(r"[\W\d_]+")
 def codewords(n: int) -> np.ndarray:
     """``n`` rows of +1 and -1, any two of which differ in half of the bits or more: rows
     of a Hadamard matrix, without the columns on which all agree."""
+    if n < 2:
+        return np.ones((n, 1), int)
     size = 1 << n.bit_length()
     parity = np.array([[bin(i & j).count("1") % 2 for j in range(1, size)] for i in range(1, n + 1)])
-    bits = 1 - 2 * parity.reshape(n, -1)
-    return bits[:, np.abs(bits.sum(axis=0)) < n] if n > 1 else bits[:, :1]
+    bits = 1 - 2 * parity
+    return bits[:, np.abs(bits.sum(axis=0)) < n]
 
 
 def gram_buckets(text: str) -> np.ndarray:

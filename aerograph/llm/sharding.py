@@ -32,10 +32,10 @@ def balanced_shards(items: DataFrame, n_shards: int, size: Column, order: Column
     spark = items.sparkSession
     n_ranges = max(2, int(spark.conf.get("spark.sql.shuffle.partitions")))
     keyed = items.select(
-        F.struct("*").alias("item"), order.alias("at"), order.cast("double").alias("at_double"), size.cast("long").alias("size")
+        F.struct("*").alias("item"), order.alias("at"), F.coalesce(order.cast("double"), F.lit(float("nan"))).alias("at_double"), size.cast("long").alias("size")
     )
     steps = [i / n_ranges for i in range(1, n_ranges)]
-    cuts = keyed.agg(F.percentile_approx("at_double", steps, 10_000)).first()[0] or []
+    cuts = keyed.where("at IS NOT NULL").agg(F.percentile_approx("at_double", steps, 10_000)).first()[0] or [0.0]
     splits = [float("-inf"), *sorted(set(cuts)), float("inf")]
     ranged = Bucketizer(splits=splits, inputCol="at_double", outputCol="range", handleInvalid="keep").transform(keyed)
     along = W.partitionBy("range").orderBy(F.col("at").asc_nulls_last(), "size").rowsBetween(W.unboundedPreceding, 0)

@@ -139,7 +139,8 @@ def verify(threshold: float):
         held: list[tuple] = []
 
         def closed() -> pd.DataFrame:
-            blocks, docs, bands, parts, keys, grams = zip(*held)
+            once = {(row[1], row[-1]): row for row in held}  # rows may repeat
+            blocks, docs, bands, parts, keys, grams = zip(*once.values())
             order = np.argsort(docs)
             keys = np.stack([np.frombuffer(keys[i], np.int32) for i in order])
             _, left, right = blocks[0]
