@@ -18,7 +18,6 @@ from aerograph.session import scratch_path
 SHARDS = 24
 #: Of the documents, those with this remainder of the id's CRC are kept from training.
 HELD_OUT, FOLDS = 2, 4
-TOKENS = F.size(F.split(F.coalesce("text", F.lit("")), r"\s+"))
 
 
 def sampled_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -30,7 +29,8 @@ def sampled_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
 def mix(docs: DataFrame) -> DataFrame:
     attributes = {"mix_source": F.col("source"), "mix_lang": F.col("lang"), "mix_topic": mixing.topic()}
     temperatures = {"mix_source": 0.7, "mix_lang": 0.8, "mix_topic": 1.0}
-    return mixing.sample_to_targets(docs, attributes, TOKENS, temperatures, [F.col("doc_id")])
+    tokens = F.size(F.split(F.coalesce("text", F.lit("")), r"\s+"))
+    return mixing.sample_to_targets(docs, attributes, tokens, temperatures, [F.col("doc_id")])
 
 
 def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
