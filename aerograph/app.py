@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from aerograph.operators.graph import PropertyGraph
 from aerograph.plans import containment, routes
-from aerograph.session import ensure_checkpoint_dir, materialize
+from aerograph.session import ensure_checkpoint_dir, materialize, recommended_conf
 from aerograph.sources import graphml, reports
 
 ELEVATION_REPORTS = ("b2", "b22")
@@ -94,6 +94,11 @@ def run(
 ) -> dict[str, str]:
     """Load ``input_path`` and write the chosen reports into ``out_dir`` (default:
     beside the input), all sharing one time stamp.  Returns report -> path."""
+    unknown = set(which) - {*ELEVATION_REPORTS, *ROUTE_REPORTS}
+    if unknown:
+        raise ValueError(f"unknown reports: {', '.join(sorted(unknown))}")
+    if set(ROUTE_REPORTS) <= set(which):
+        raise ValueError("b1 and b1-all are written to the same file; choose one")
     out_dir = out_dir or parent_of(input_path)
     stamp = stamp or reports.report_stamp()
     g = load_graphml_graph(spark, input_path, manifest).graph
@@ -123,7 +128,7 @@ def main(argv: list[str] | None = None) -> None:
         help="shared checkpoint folder, used only when spark.checkpoint.dir is not set",
     )
     args = ap.parse_args(argv)
-    spark = SparkSession.builder.appName("aerograph-reports").getOrCreate()
+    spark = SparkSession.builder.appName("aerograph-reports").config(map=recommended_conf()).getOrCreate()
     sc = spark.sparkContext
     if not sc.getCheckpointDir() and not spark.conf.get("spark.checkpoint.dir", None) and args.checkpoint_dir:
         sc.setCheckpointDir(args.checkpoint_dir)

@@ -261,7 +261,9 @@ route_distance_audit = _estimates("route_distance_audit")
 
 # -- streaming ------------------------------------------------------------------------------
 
-EDGE_TABLE_FILE = "graph_edges.parquet"
+# patterns, so that a table may be one file or a folder of part files
+EDGE_TABLE = "graph_edges.parquet*"
+DELIVERY_TABLE = "graphml_files.parquet*"
 
 
 def _run_stream(spark: SparkSession, result: DataFrame, purpose: str) -> DataFrame:
@@ -280,7 +282,7 @@ def streaming_direct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerograph.sources.tables import read_table
     from aerograph.streaming import routes as sroutes
 
-    edges = sroutes.edge_stream(spark, tables_dir, EDGE_TABLE_FILE)
+    edges = sroutes.edge_stream(spark, f"{tables_dir}/{EDGE_TABLE}")
     result = sroutes.direct_routes_stream(edges, read_table(spark, tables_dir, "graph_vertices"))
     return _run_stream(spark, result, "stream-direct-routes")
 
@@ -292,7 +294,7 @@ def streaming_one_stop_routes(spark: SparkSession, tables_dir: str) -> DataFrame
     from aerograph.streaming import routes as sroutes
 
     result = sroutes.one_stop_routes_stream(
-        lambda: sroutes.edge_stream(spark, tables_dir, EDGE_TABLE_FILE),
+        lambda: sroutes.edge_stream(spark, f"{tables_dir}/{EDGE_TABLE}"),
         read_table(spark, tables_dir, "graph_vertices"),
     )
     return _run_stream(spark, result, "stream-one-stop-routes")
@@ -306,7 +308,7 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = scratch_path(spark, "late-files")
     job = LateFileReport(spark, f"{root}/state")
-    q = job.start(manifest_stream(spark, tables_dir, "graphml_files.parquet"), f"{root}/checkpoint")
+    q = job.start(manifest_stream(spark, f"{tables_dir}/{DELIVERY_TABLE}"), f"{root}/checkpoint")
     q.awaitTermination()
     return job.report()
 

@@ -103,6 +103,8 @@ def shortest_paths_to(
             best.join(improved.select("id"), "id", "left_anti").unionByName(improved).coalesce(parts)
         )
         frontier = improved
+    else:
+        raise RuntimeError(f"distances still improve after {max_rounds} rounds")
     return best
 
 
@@ -151,6 +153,8 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
         shared = cur.groupBy("a").agg(F.count(F.lit(1)).alias("k")).where(F.col("k") > 1).select("a")
         if nested.unionByName(shared).isEmpty():
             break
+    else:
+        raise RuntimeError(f"components still change after {max_rounds} rounds")
     parent = cur.groupBy(F.col("a").alias("id")).agg(F.min("b").alias("component"))
     return vertex_ids.select("id").join(parent, "id", "left").select(
         "id", F.coalesce("component", "id").alias("component")
@@ -236,4 +240,6 @@ def _pagerank(spark, vertex_ids, edges, damping, rel_tol, max_rounds) -> DataFra
         dangling = stats["dangling"] or 0.0
         if stats["moved"] is not None and stats["moved"] < rel_tol:
             break
+    else:
+        raise RuntimeError(f"ranks still move after {max_rounds} rounds")
     return rank.select("id", "rank")

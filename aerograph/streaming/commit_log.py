@@ -40,9 +40,16 @@ class CommittedTables:
         df.write.mode("error").parquet(f"{attempt}/{table}")
 
     def commit(self, batch_id: int, attempt: str) -> None:
-        out = self._fs.create(self._marker(batch_id), False)
+        """Record the attempt.  The marker is written aside and renamed into place, so it
+        is complete or absent whenever the job is stopped."""
+        marker = self._marker(batch_id)
+        pending = self._path(f"{self.root}/_pending/{uuid.uuid4().hex}")
+        out = self._fs.create(pending, False)
         out.write(bytearray(attempt.encode("utf-8")))
         out.close()
+        self._fs.mkdirs(marker.getParent())
+        if self._fs.exists(marker) or not self._fs.rename(pending, marker):
+            raise RuntimeError(f"batch {batch_id} is already committed or {marker} can't be written")
 
     def _attempts(self, before: int | None = None) -> list[str]:
         commits = self._path(f"{self.root}/_commits")
@@ -59,13 +66,6 @@ class CommittedTables:
             reader.close()
         return [a for _, a in sorted(out)]
 
-    def last_committed(self) -> int | None:
-        commits = self._path(f"{self.root}/_commits")
-        if not self._fs.exists(commits):
-            return None
-        ids = [int(s.getPath().getName()) for s in self._fs.listStatus(commits)]
-        return max(ids) if ids else None
-
     def read(self, table: str, schema, before: int | None = None, last_only: bool = False) -> DataFrame:
         """Union of the committed batches of ``table`` (those before batch id
         ``before`` when given; only the latest one with ``last_only``)."""

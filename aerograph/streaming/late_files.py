@@ -39,7 +39,7 @@ REPORT = T.StructType(
         T.StructField("out_of_order", T.BooleanType()),
     ]
 )
-STATE = T.StructType([T.StructField("max_exported", T.TimestampType())])
+STATE = T.StructType([T.StructField("delivered_at", T.TimestampType()), T.StructField("max_exported", T.TimestampType())])
 
 
 def manifest_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet", max_files: int | None = None) -> DataFrame:
@@ -49,14 +49,24 @@ def manifest_stream(spark: SparkSession, folder: str, file_glob: str = "*.parque
     return r.parquet(folder)
 
 
-def flag_files(batch: DataFrame, earlier_max_exported) -> DataFrame:
-    """Flags for one batch of delivery records, given the largest export time
-    among files delivered in earlier batches (None if none)."""
+def earlier_exports(state: DataFrame, first_delivery) -> DataFrame:
+    """Latest exports by delivery time from former batches.  All that precede
+    ``first_delivery``, the batch's first, act alike and become one row."""
+    before = F.col("delivered_at") < F.lit(first_delivery)
+    return state.groupBy(F.when(before, F.lit(None)).otherwise(F.col("delivered_at"))).agg(
+        F.min("delivered_at").alias("delivered_at"), F.max("max_exported").alias("exported_at")
+    ).select("delivered_at", "exported_at")
+
+
+def flag_files(batch: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Flags for one batch of delivery records.  A file is out of order if one with
+    a later export time was delivered strictly earlier, in this batch or in a
+    former one (``earlier``: delivered_at, exported_at)."""
     micros = F.unix_micros("delivered_at")
     w = Window.orderBy(micros).rangeBetween(Window.unboundedPreceding, -1)
-    prior = F.max("exported_at").over(w)
-    if earlier_max_exported is not None:
-        prior = F.greatest(prior, F.lit(earlier_max_exported).cast("timestamp"))
+    every = batch.withColumn("own", F.lit(True)).unionByName(earlier, allowMissingColumns=True)
+    batch = every.withColumn("prior", F.max("exported_at").over(w)).where("own")
+    prior = F.col("prior")
     lag = (F.unix_micros("delivered_at") - F.unix_micros("exported_at")) / F.lit(3_600_000_000.0)
     known = F.col("exported_at").isNotNull()
     return batch.select(
@@ -78,11 +88,11 @@ class LateFileReport:
         if self.tables.committed(batch_id):
             return
         state = self.tables.read("state", STATE, before=batch_id)
-        earlier = state.agg(F.max("max_exported")).first()[0]
-        flags = flag_files(batch, earlier)
+        first_delivery = batch.agg(F.min("delivered_at")).first()[0]
+        flags = flag_files(batch, earlier_exports(state, first_delivery))
         attempt = self.tables.attempt_dir(batch_id)
         self.tables.write(attempt, "report", flags.where(F.col("late") | F.col("out_of_order")))
-        self.tables.write(attempt, "state", batch.agg(F.max("exported_at").alias("max_exported")))
+        self.tables.write(attempt, "state", batch.where("delivered_at IS NOT NULL").groupBy("delivered_at").agg(F.max("exported_at").alias("max_exported")))
         self.tables.commit(batch_id, attempt)
 
     def report(self) -> DataFrame:
