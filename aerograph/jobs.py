@@ -222,6 +222,13 @@ def reach_within_three_stops(spark: SparkSession, tables_dir: str) -> DataFrame:
     return algorithms.reach_within_stops(load_graph(spark, tables_dir), max_edges=3)
 
 
+def reach_within_k_stops(spark: SparkSession, tables_dir: str, max_edges: int = 4) -> DataFrame:
+    """Airports that reach SEA over at most ``max_edges`` routes, with the fewest needed."""
+    from aerograph.plans import algorithms
+
+    return algorithms.reach_within_stops(load_graph(spark, tables_dir), max_edges=max_edges)
+
+
 def shortest_route_distance_to_sea(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerograph.plans import algorithms
 

@@ -141,3 +141,20 @@ def test_pagerank_small(spark):
     e = spark.createDataFrame([(1, 2), (2, 1), (1, 1)], "src long, dst long")  # 3 dangles
     r = {x["id"]: x["rank"] for x in pagerank(ids, e, rel_tol=1e-12).collect()}
     assert abs(sum(r.values()) - 1) < 1e-9 and r[3] < r[2] < r[1]
+
+
+def test_reach_grows_with_the_limit(spark, sf0001):
+    g = load_graph(spark, sf0001)
+    code = {r.id: r.code for r in g.vertices.where("labelV = 'airport'").collect()}
+    into = {}
+    for e in g.edges.where("labelE = 'route'").collect():
+        if e.src in code and e.dst in code:
+            into.setdefault(e.dst, set()).add(e.src)
+    hops = {i: 0 for i, c in code.items() if c == "SEA"}
+    edge, expected = set(hops), {}
+    for k in range(1, 5):
+        edge = {s for d in edge for s in into.get(d, ())} - set(hops)
+        hops |= {i: k for i in edge}
+        expected[k] = {(i, code[i], h) for i, h in hops.items() if h}
+    for k in (1, 4):
+        assert {tuple(r) for r in jobs.reach_within_k_stops(spark, sf0001, k).collect()} == expected[k]
