@@ -139,7 +139,7 @@ def test_pagerank(spark, sf001, net):
 def test_pagerank_small(spark):
     ids = spark.createDataFrame([(1,), (2,), (3,)], "id long")
     e = spark.createDataFrame([(1, 2), (2, 1), (1, 1)], "src long, dst long")  # 3 dangles
-    r = {x["id"]: x["rank"] for x in pagerank(ids, e, rel_tol=1e-12).collect()}
+    r = {x["id"]: x["rank"] for x in pagerank(ids, e, max_error=1e-12).collect()}
     assert abs(sum(r.values()) - 1) < 1e-9 and r[3] < r[2] < r[1]
 
 
