@@ -4,7 +4,8 @@ A feed is a folder of GraphML files delivered over time; together they form one
 graph, and an edge may name a node held in another file.  Reading is three
 scans of the same files, one per element kind (``key``, ``node``, ``edge``); the
 XML source streams each file and materialises only the matching elements, so no
-file is parsed on the driver and files are read in parallel.
+file is parsed on the driver and files are read in parallel.  The XML source gives
+a file to one task; ``split_files`` reads large files in several.
 
 Each element keeps where it came from: the file (relative to the feed folder)
 and its position in document order, taken from the split offset and the
@@ -20,6 +21,7 @@ element.
 
 from __future__ import annotations
 
+import re
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -57,6 +59,11 @@ class GraphMLFeed:
     edges: DataFrame
     deliveries: DataFrame
 
+    def release(self) -> None:
+        """Free what reading kept in memory, once the tables that use it are written."""
+        self.keys.unpersist()
+        self.deliveries.unpersist()
+
 
 def _qualified_root(spark: SparkSession, root: str) -> str:
     jvm = spark.sparkContext._jvm
@@ -65,16 +72,22 @@ def _qualified_root(spark: SparkSession, root: str) -> str:
     return p.getFileSystem(conf).makeQualified(p).toString().rstrip("/")
 
 
+def _literal_path(name: str) -> str:
+    """A file name whose pattern characters stand for themselves."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", name)
+
+
 def _relative_name(root_uri: str) -> Column:
     """File path relative to the feed folder (the bare name for a single file)."""
-    path = F.col("_metadata.file_path")
+    # a URI, in which a plus sign stands for itself
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
     prefix = root_uri + "/"
     return F.when(path.startswith(prefix), F.substring(path, len(prefix) + 1, 1 << 30)).otherwise(
         F.substring_index(path, "/", -1)
     )
 
 
-def _scan(spark: SparkSession, root: str, row_tag: str, schema: str, mode: str) -> DataFrame:
+def _scan(spark: SparkSession, paths: list[str], row_tag: str, schema: str, mode: str) -> DataFrame:
     return (
         spark.read.format("xml")
         .option("rowTag", row_tag)
@@ -83,15 +96,36 @@ def _scan(spark: SparkSession, root: str, row_tag: str, schema: str, mode: str)
         .option("recursiveFileLookup", "true")
         .option("pathGlobFilter", "*.graphml")
         .schema(schema)
-        .load(root)
+        .load(paths)
     )
 
 
+def _scan_split(spark: SparkSession, paths: list[str], row_tag: str, schema: str, mode: str) -> DataFrame:
+    """Like ``_scan``, but a file is cut at closing tags, so several tasks share it."""
+    close = f"</{row_tag}>"
+    pieces = (
+        spark.read.option("lineSep", close)
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.graphml")
+        .text(paths)
+        .select("value", "_metadata")
+    )
+    # what a closing tag can't delimit must not vanish
+    unfit = F.col("value").rlike(rf"<{row_tag}(\s[^>]*)?/>|<!--|<!\[CDATA\[")
+    message = F.lit(f"a file with empty {row_tag} tags, comments or CDATA can't be read in parts")
+    opened = rf"(?s)<{row_tag}[\s>]"
+    element = F.concat(F.lit(f"<{row_tag}"), F.substring_index("value", f"<{row_tag}", -1), F.lit(close))
+    parsed = F.from_xml(F.when(unfit, F.raise_error(message)).otherwise(element), schema, {"mode": mode, "ignoreSurroundingSpaces": "false"})
+    return pieces.where(unfit | F.col("value").rlike(opened)).select(parsed.alias("element"), "_metadata").select("element.*", "_metadata")
+
+
 def read_graphml(
     spark: SparkSession,
     root: str,
     manifest: DataFrame | None = None,
     mode: str = "FAILFAST",
+    file_names: list[str] | None = None,
+    split_files: bool = False,
 ) -> GraphMLFeed:
     """Read every ``*.graphml`` file under ``root`` (a folder, searched
     recursively, or a single file).
@@ -100,11 +134,17 @@ def read_graphml(
     names relative to ``root``; only listed files belong to the feed.  Without
     it, each file's modification time is its delivery time.  ``mode`` is the XML
     parse mode: ``FAILFAST`` stops on a malformed file instead of inventing rows.
+
+    With ``file_names`` (relative to ``root``) no other file is opened.  With
+    ``split_files`` several tasks read one file; this needs nodes and edges with closing
+    tags, and no comments or CDATA among them, and fails on files that differ.
     """
+    paths = [root] if file_names is None else [f"{root.rstrip('/')}/{_literal_path(n)}" for n in file_names]
+    scan = _scan_split if split_files else _scan
     root_uri = _qualified_root(spark, root)
     name = _relative_name(root_uri)
 
-    keys = _scan(spark, root, "key", KEY_READ_SCHEMA, mode).select(
+    keys = _scan(spark, paths, "key", KEY_READ_SCHEMA, mode).select(
         name.alias("file_name"),
         F.col("_id").alias("key_id"),
         F.col("_for").alias("key_for"),
@@ -114,7 +154,7 @@ def read_graphml(
     )
 
     def elements(tag: str, schema: str, extra: list[Column]) -> DataFrame:
-        raw = _scan(spark, root, tag, schema, mode)
+        raw = scan(spark, paths, tag, schema, mode)
         # Position in document order: the split's start offset, then row order
         # within the split (computed directly on the scan, before any shuffle).
         seq = F.struct(
@@ -151,7 +191,7 @@ def read_graphml(
             spark.read.format("binaryFile")
             .option("recursiveFileLookup", "true")
             .option("pathGlobFilter", "*.graphml")
-            .load(root)
+            .load(paths)
             .select(F.col("path").alias("_p"), F.col("modificationTime").alias("delivered_at"))
         )
         prefix = root_uri + "/"

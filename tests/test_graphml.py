@@ -1,13 +1,16 @@
 """GraphML export and ingestion: typed tables survive a round trip through
 GraphML files unchanged, and ingestion rules hold on hand-written files."""
 
+import datetime
 import os
 
-from pyspark.sql import functions as F
+import pytest
 
+from aerograph.session import scoped_conf
 from aerograph.sources import graphml
 from aerograph.sources.graphml_export import write_graphml
 from aerograph.sources.tables import load_graph
+from aerograph.streaming.ingest import FILES, FeedIngest
 from tests.helpers import assert_same_bag
 
 
@@ -75,3 +78,39 @@ def test_ingestion_rules(spark, tmp_out):
     assert [(r["file_name"], r["nodes_read"], r["nodes_rejected"], r["edges_read"], r["edges_rejected"]) for r in ledger] == [
         ("a.graphml", 5, 2, 3, 2)
     ]
+
+
+def test_large_files_read_in_parts(spark, tmp_out):
+    # made-up nodes; a later element replaces an earlier one of the same id
+    node = lambda i, code: f'<node id="{i % 900}"><data key="a">airport</data><data key="b">airport</data><data key="c">{code} </data></node>\n'
+    keys = "".join(f'<key id="{k}" for="{kind}" attr.name="{name}" attr.type="string"/>\n' for k, kind, name in [("a", "node", "labelV"), ("b", "node", "type"), ("c", "node", "code"), ("e", "edge", "labelE")])
+    edges = "".join(f'<edge id="{i}" source="{i}" target="1"><data key="e">route</data></edge>\n' for i in range(700))
+    path = os.path.join(tmp_out, "large.graphml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(f"<graphml>\n{keys}<graph>\n{''.join(node(i, i) for i in range(2000))}{edges}</graph>\n</graphml>\n")
+    whole = graphml.read_graphml(spark, path)
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        parts = graphml.read_graphml(spark, path, split_files=True)
+        assert parts.nodes.rdd.getNumPartitions() > 5
+        assert_same_bag(graphml.vertex_table(parts).collect(), graphml.vertex_table(whole).collect())
+        assert_same_bag(graphml.edge_table(parts).collect(), graphml.edge_table(whole).collect())
+    with open(path, "a", encoding="utf-8") as fh:
+        fh.write('<node id="5"/>')
+    with pytest.raises(Exception, match="can't be read in parts"):
+        graphml.read_graphml(spark, path, split_files=True).nodes.collect()
+
+
+def test_a_batch_opens_only_its_files(spark, tmp_path):
+    feed, state = tmp_path / "feed", str(tmp_path / "state")
+    os.makedirs(feed)
+    (feed / "a.graphml").write_text(FILE_A, encoding="utf-8")
+    (feed / "b[1].graphml").write_text(FILE_A.replace('id="9"', 'id="11"').replace('id="10"', 'id="12"'), encoding="utf-8")
+    (feed / "half.graphml").write_text(FILE_A[:900], encoding="utf-8")  # still being written
+    record = lambda name, day: spark.createDataFrame([(name, datetime.datetime(2026, 1, day))], FILES)
+    FeedIngest(spark, str(feed), state).apply(record("a.graphml", 1), 0)
+    job = FeedIngest(spark, str(feed), state)  # after a restart
+    job.apply(record("a.graphml", 1), 0)
+    job.apply(record("b[1].graphml", 2), 1)
+    assert sorted(r["id"] for r in job.edges().collect()) == [9, 11]
+    assert sorted(r["file_name"] for r in job.processed_files().collect()) == ["a.graphml", "b[1].graphml"]
+    assert job.quarantine().count() == 8
