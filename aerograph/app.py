@@ -50,6 +50,7 @@ def load_graphml_graph(
     # Parse and type the files once; the three tables all derive from these.
     nodes = materialize(graphml.typed_nodes(feed))
     edges = materialize(graphml.typed_edges(feed))
+    feed.release()
     v, e = graphml.latest_vertices(nodes), graphml.latest_edges(edges)
     q = graphml.rejected(nodes, edges)
     if tables_out:
@@ -84,6 +85,15 @@ def route_report_data(g: PropertyGraph, all_direct: bool = False) -> DataFrame:
     )
 
 
+def write_elevation_reports(spark: SparkSession, lines: DataFrame, which: tuple[str, ...], out_dir: str, stamp: str) -> dict[str, str]:
+    """Write those of ``which`` from the lines of both elevation reports."""
+    return {
+        r: reports.write_numbered_report(spark, lines.where(F.col("report") == r), out_dir, f"{stamp}-{r}.txt")
+        for r in ELEVATION_REPORTS
+        if r in which
+    }
+
+
 def run(
     spark: SparkSession,
     input_path: str,
@@ -105,11 +115,7 @@ def run(
     written: dict[str, str] = {}
     if any(r in which for r in ELEVATION_REPORTS):
         lines = materialize(elevation_report_lines(spark, g))
-        for r in ELEVATION_REPORTS:
-            if r in which:
-                written[r] = reports.write_numbered_report(
-                    spark, lines.where(F.col("report") == r), out_dir, f"{stamp}-{r}.txt"
-                )
+        written.update(write_elevation_reports(spark, lines, which, out_dir, stamp))
     for r in ROUTE_REPORTS:
         if r in which:
             data = route_report_data(g, all_direct=(r == "b1-all"))

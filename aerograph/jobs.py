@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from aerograph.plans import containment, routes, structure
+from aerograph.session import materialize, scratch_path
 from aerograph.sources import reports
 from aerograph.sources.tables import load_graph
 
@@ -109,32 +110,50 @@ def continent_elevation_summary(spark: SparkSession, tables_dir: str) -> DataFra
     return containment.continent_elevation_summary(load_graph(spark, tables_dir))
 
 
-# -- reports (lines as rows) ---------------------------------------------------------
+# -- reports ----------------------------------------------------------------------
+#
+# Each writes its text file into ``out_dir`` (default: a fresh folder under the
+# checkpoint directory) and returns the lines as rows.
 
 
-def elevation_list_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = load_graph(spark, tables_dir)
-    return reports.elevation_list_lines(spark, containment.elevation_lists(g))
+def _report_place(spark: SparkSession, out_dir: str | None, stamp: str | None) -> tuple[str, str]:
+    return out_dir or scratch_path(spark, "reports"), stamp or reports.report_stamp()
 
 
-def elevation_average_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = load_graph(spark, tables_dir)
-    return reports.elevation_average_lines(spark, containment.elevation_averages(g))
+def _numbered_report(spark: SparkSession, lines: DataFrame, name: str, out_dir: str | None, stamp: str | None) -> DataFrame:
+    out_dir, stamp = _report_place(spark, out_dir, stamp)
+    lines = materialize(lines)
+    reports.write_numbered_report(spark, lines, out_dir, f"{stamp}-{name}.txt")
+    return lines
 
 
-def route_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    g = load_graph(spark, tables_dir)
-    return reports.route_report_lines(
-        routes.one_stop_routes(g, southwest_only=True),
-        routes.direct_routes(g, southwest_only=True),
-    )
+def elevation_list_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, stamp: str | None = None) -> DataFrame:
+    """Write ``<stamp>-b2.txt``: sorted elevations by continent and country."""
+    lines = reports.elevation_list_lines(spark, containment.elevation_lists(load_graph(spark, tables_dir)))
+    return _numbered_report(spark, lines, "b2", out_dir, stamp)
+
+
+def elevation_average_report(spark: SparkSession, tables_dir: str, out_dir: str | None = None, stamp: str | None = None) -> DataFrame:
+    """Write ``<stamp>-b22.txt``: mean elevations by continent and country."""
+    lines = reports.elevation_average_lines(spark, containment.elevation_averages(load_graph(spark, tables_dir)))
+    return _numbered_report(spark, lines, "b22", out_dir, stamp)
 
 
-def route_report_all_direct(spark: SparkSession, tables_dir: str) -> DataFrame:
+def route_report(
+    spark: SparkSession, tables_dir: str, out_dir: str | None = None, stamp: str | None = None, all_direct: bool = False
+) -> DataFrame:
+    """Write ``<stamp>-b1.txt``: south-western one-stop routes, then direct routes (from
+    anywhere with ``all_direct``)."""
     g = load_graph(spark, tables_dir)
-    return reports.route_report_lines(
-        routes.one_stop_routes(g, southwest_only=True), routes.direct_routes(g)
-    )
+    out_dir, stamp = _report_place(spark, out_dir, stamp)
+    direct = routes.direct_routes(g, southwest_only=not all_direct)
+    lines = materialize(reports.route_report_lines(routes.one_stop_routes(g, southwest_only=True), direct))
+    reports.write_route_report(spark, lines, out_dir, stamp)
+    return lines
+
+
+def route_report_all_direct(spark: SparkSession, tables_dir: str, out_dir: str | None = None, stamp: str | None = None) -> DataFrame:
+    return route_report(spark, tables_dir, out_dir, stamp, all_direct=True)
 
 
 # -- graph structure --------------------------------------------------------------
@@ -166,7 +185,14 @@ route_counts_by_continent_pair = _structure("route_counts_by_continent_pair")
 duplicate_code_airports = _structure("duplicate_code_airports")
 elevation_extremes_by_country = _structure("elevation_extremes_by_country")
 airport_null_profile = _structure("airport_null_profile")
-typed_graph_validation = _structure("typed_graph_validation")
+
+
+def typed_graph_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Write the violations of the graph tables to a fresh folder under the checkpoint
+    directory, so they are on record before other queries run, and return them."""
+    out = scratch_path(spark, "violations")
+    structure.typed_graph_validation(load_graph(spark, tables_dir)).write.parquet(out)
+    return spark.read.parquet(out)
 
 
 # -- GraphML feed declarations ------------------------------------------------------
@@ -187,7 +213,6 @@ def graphml_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the typed tables as GraphML files to a fresh folder under the
     checkpoint directory, read them back with the feed reader and report, per
     written file, how many nodes and edges it holds."""
-    from aerograph.session import scratch_path
     from aerograph.sources import graphml
     from aerograph.sources.graphml_export import write_graphml
 
@@ -274,7 +299,6 @@ DELIVERY_TABLE = "graphml_files.parquet*"
 
 
 def _run_stream(spark: SparkSession, result: DataFrame, purpose: str) -> DataFrame:
-    from aerograph.session import scratch_path
     from aerograph.streaming.routes import start_to_parquet
 
     root = scratch_path(spark, purpose)
@@ -310,7 +334,6 @@ def streaming_one_stop_routes(spark: SparkSession, tables_dir: str) -> DataFrame
 def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Late or out-of-order feed files, with the feed's delivery table read as a
     stream."""
-    from aerograph.session import scratch_path
     from aerograph.streaming.late_files import LateFileReport, manifest_stream
 
     root = scratch_path(spark, "late-files")

@@ -37,17 +37,18 @@ def report_stamp(now: _dt.datetime | None = None) -> str:
 
 def _numbered_report(spark: SparkSession, head: list[str], rows: DataFrame, line) -> DataFrame:
     """Header lines then one line per ``rows`` row in group-key order, numbered
-    from 1.  ``rows`` has one row per aggregate group, so the numbering window
-    sees a bounded number of rows."""
+    from 1.  ``rows`` has one row per group; only the keys pass through the numbering
+    window, and the lines join them."""
     heads = spark.createDataFrame(
         [(i + 1, text) for i, text in enumerate(head)], "line_no int, line string"
     )
     w = Window.orderBy(*[F.col(k).asc_nulls_first() for k in GROUP_KEYS])
-    body = rows.select(
+    numbers = rows.select(
+        *[F.col(k).alias(f"{k}_key") for k in GROUP_KEYS],
         (F.row_number().over(w) + F.lit(len(head))).cast("int").alias("line_no"),
-        line.alias("line"),
     )
-    return heads.unionByName(body)
+    same = [F.col(k).eqNullSafe(F.col(f"{k}_key")) for k in GROUP_KEYS]
+    return heads.unionByName(rows.join(numbers, same).select("line_no", line.alias("line")))
 
 
 def elevation_list_lines(spark: SparkSession, lists: DataFrame) -> DataFrame:

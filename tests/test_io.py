@@ -6,8 +6,9 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from aerograph import jobs
 from aerograph.schema import EDGE_SCHEMA, conform
-from aerograph.sources.reports import write_text_file
+from aerograph.sources.reports import ROUTE_HEADER, write_text_file
 
 
 def test_ordered_parts(spark, tmp_path):
@@ -37,3 +38,19 @@ def test_conform_orders_casts_and_checks(spark):
     bad = spark.createDataFrame([(None, 1, 2)], "labelE string, src long, dst long").withColumn("id", F.lit(3))
     with pytest.raises(Exception, match="required column labelE is null"):
         conform(bad, EDGE_SCHEMA).collect()
+
+
+@pytest.mark.parametrize("report, name", [("elevation_list_report", "b2"), ("elevation_average_report", "b22")])
+def test_numbered_reports_are_written(spark, odd_dir, tmp_path, report, name):
+    (tmp_path / f"now-{name}.txt").write_text("an earlier report")
+    lines = getattr(jobs, report)(spark, odd_dir, str(tmp_path), "now").orderBy("line_no").collect()
+    assert [r["line_no"] for r in lines] == list(range(1, len(lines) + 1))
+    assert (tmp_path / f"now-{name}.txt").read_text(encoding="utf-8") == "".join(r["line"] + "\n" for r in lines)
+
+
+def test_route_reports_are_written(spark, odd_dir, tmp_path):
+    for report in (jobs.route_report, jobs.route_report_all_direct):
+        lines = report(spark, odd_dir, str(tmp_path), "now").collect()
+        written = (tmp_path / "now-b1.txt").read_text(encoding="utf-8").split("\n")
+        frame = ["One step", "", ROUTE_HEADER, "", "Direct", "", ROUTE_HEADER, ""]
+        assert sorted(written) == sorted([r["line"] for r in lines] + frame)
