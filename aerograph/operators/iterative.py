@@ -163,23 +163,20 @@ def pagerank(
     vertex_ids: DataFrame,
     edges: DataFrame,
     damping: float = 0.85,
-    max_error: float = 1e-4,
-    rounds: int = 6,
-    max_jobs: int = 100,
+    rel_tol: float = 2e-5,
+    max_rounds: int = 500,
 ) -> DataFrame:
     """PageRank with uniform teleport and dangling mass spread evenly:
     ``rank(v) = (1-d)/N + d * (sum_u rank(u) m(u,v)/out(u) + dangling/N)``.
     ``edges`` (src, dst) count with multiplicity; vertices without out-edges
-    are dangling.  Ranks are within about ``max_error`` (relative) of the solution.
-
-    What dangling vertices give is the same for every vertex, so it only scales the
-    ranks: the loop leaves it out, and the ranks are scaled to a sum of 1 at the end.
-    A round then needs nothing but the ranks of the one before, and one job runs
-    ``rounds`` of them.
+    are dangling.  Iterates until no rank moves by more than ``rel_tol``
+    (relative); the remaining error is about ``rel_tol * d / (1 - d)``.
 
     The weight table is hash-partitioned by ``src`` once and checkpointed, and
     the rank table keeps the same partitioning by ``id`` across rounds, so a
-    round shuffles only the per-destination partial sums.
+    round shuffles only the per-destination partial sums.  Each round is one
+    checkpointed job plus one scalar aggregate (dangling mass and largest
+    relative change) read by the driver.
     """
     spark = vertex_ids.sparkSession
     ensure_checkpoint_dir(spark)
@@ -188,39 +185,59 @@ def pagerank(
     # only shuffle per round is a partial aggregate, which needs no skew
     # handling.
     with scoped_conf(spark, {"spark.sql.adaptive.enabled": "false"}):
-        return _pagerank(spark, vertex_ids, edges, damping, max_error, rounds, max_jobs)
+        return _pagerank(spark, vertex_ids, edges, damping, rel_tol, max_rounds)
 
 
-def _pagerank(spark, vertex_ids, edges, damping, max_error, rounds, max_jobs) -> DataFrame:
+def _pagerank(spark, vertex_ids, edges, damping, rel_tol, max_rounds) -> DataFrame:
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
     mult = edges.groupBy("src", "dst").agg(F.count(F.lit(1)).alias("m"))
     out = mult.groupBy("src").agg(F.sum("m").alias("out"))
     weights = _cut(
         mult.join(out, "src")
-        .select("src", "dst", (F.col("m") / F.col("out") * damping).alias("w"))
+        .select("src", "dst", (F.col("m") / F.col("out")).alias("w"))
         .repartition(parts, "src")
     )
-    ids, n = _cut_counted(vertex_ids.select("id").distinct().repartition(parts, "id"))
+    has_out = out.select(F.col("src").alias("id"), F.lit(True).alias("has_out"))
+    ids = vertex_ids.select("id").distinct()
+    rank = _cut(
+        ids.join(has_out, "id", "left")
+        .select("id", F.coalesce("has_out", F.lit(False)).alias("has_out"))
+        .repartition(parts, "id")
+    )
+    stats = rank.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(~F.col("has_out"), 1)).alias("k")).first()
+    n = stats["n"]
     if n == 0:
-        return ids.select("id", F.lit(None).cast("double").alias("rank"))
-    start = F.lit((1.0 - damping) / n)
-    rank = ids.withColumn("rank", start)
-    # what later rounds can still add, as a part of what the last job's rounds moved
-    rest = damping**rounds / (1.0 - damping**rounds)
-    for _ in range(max_jobs):
-        before = rank.select("id", F.col("rank").alias("before"))
-        for i in range(rounds):
-            received = (
-                rank.join(weights, rank["id"] == weights["src"])
-                .groupBy(F.col("dst").alias("id"))
-                .agg(F.sum(F.col("rank") * F.col("w")).alias("received"))
-            )
-            known = before if i == rounds - 1 else ids
-            rank = known.join(received, "id", "left").withColumn("rank", start + F.coalesce("received", F.lit(0.0))).drop("received")
-        # observed while the checkpoint is written
+        return rank.select("id", F.lit(None).cast("double").alias("rank"))
+    rank = rank.withColumn("rank", F.lit(1.0 / n))
+    dangling = stats["k"] / n
+    for _ in range(max_rounds):
+        contrib = (
+            rank.join(weights, rank["id"] == weights["src"])
+            .groupBy(F.col("dst").alias("id"))
+            .agg(F.sum(F.col("rank") * F.col("w")).alias("c"))
+        )
+        base = (1.0 - damping) / n + damping * dangling / n
+        new = rank.join(contrib, "id", "left").select(
+            "id",
+            "has_out",
+            (F.lit(base) + F.lit(damping) * F.coalesce("c", F.lit(0.0))).alias("rank"),
+            F.col("rank").alias("prev"),
+        )
+        # The round's dangling mass and largest change are observed while the
+        # checkpoint is written: one job per round.
         obs = Observation(f"pagerank-{uuid.uuid4().hex}")
-        moved = F.max(F.abs(F.col("rank") - F.col("before")) / F.col("rank")).alias("moved")
-        rank = _cut(rank.observe(obs, moved, F.sum("rank").alias("total"))).drop("before")
-        if obs.get["moved"] * rest < max_error:
-            return rank.select("id", (F.col("rank") / obs.get["total"]).alias("rank"))
-    raise RuntimeError(f"ranks still move after {max_jobs * rounds} rounds")
+        new = _cut(
+            new.observe(
+                obs,
+                F.sum(F.when(~F.col("has_out"), F.col("rank"))).alias("dangling"),
+                F.max(F.abs(F.col("rank") - F.col("prev")) / F.col("prev")).alias("moved"),
+            )
+        )
+        stats = obs.get
+        rank = new.drop("prev")
+        dangling = stats["dangling"] or 0.0
+        if stats["moved"] is not None and stats["moved"] < rel_tol:
+            break
+    else:
+        raise RuntimeError(f"ranks still move after {max_rounds} rounds")
+    return rank.select("id", "rank")
