@@ -21,8 +21,8 @@ HELD_OUT, FOLDS = 2, 4
 
 
 def sampled_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document with the probability that meets the target mix, and whether the
-    sample has it."""
+    """Every document with the probability and the weight that meet the target mix, and
+    whether the sample has it."""
     return mix(read_table(spark, tables_dir, "documents")).drop("text")
 
 

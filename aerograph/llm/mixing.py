@@ -1,4 +1,4 @@
-"""Sampling documents so that their tokens meet target shares by several attributes."""
+"""Sampling and weighting documents so that their tokens meet target shares by several attributes."""
 
 from __future__ import annotations
 
@@ -15,6 +15,10 @@ from aerograph.session import materialize
 #: Patterns that assign a topic, first match first; other texts are "prose".
 TOPICS = {"licence": r"(?i)licen[sc]e", "contact": "@", "markup": r"[|<>$%#]{2}| \| "}
 
+#: Tokens of the weighted sample, as a share of all tokens.  At 1 only documents of cells
+#: that have more than their target are left out.
+SAMPLE_SHARE = 1.0
+
 
 def topic(text: str = "text", topics: dict[str, str] | None = None) -> Column:
     """The first topic whose pattern occurs in the text; ``prose`` if none does."""
@@ -63,18 +67,24 @@ def rake(cells: DataFrame, targets: dict[str, DataFrame], tolerance: float = 1e-
 
 
 def sample_to_targets(
-    docs: DataFrame, attributes: dict[str, Column], tokens: Column, temperatures: dict[str, float], row_key: list[Column], seed: int = 0
+    docs: DataFrame, attributes: dict[str, Column], tokens: Column, temperatures: dict[str, float], row_key: list[Column], seed: int = 0, sample_share: float = SAMPLE_SHARE
 ) -> DataFrame:
-    """``docs`` with their attributes, ``n_tokens``, ``keep_probability`` and ``sampled``.
+    """``docs`` with their attributes, ``n_tokens``, ``keep_probability``, ``repeat_weight``
+    and ``sampled``.
+
+    Token shares by attribute are raked to tempered targets.  A document should occur as
+    often as its cell's wanted share over its present share says, times ``sample_share``.
+    Up to 1 that is its probability, and its weight is 1.  Above, it is kept for certain and
+    ``repeat_weight`` says how often to use it, so a rare cell never thins out the others.
+    The sample meets the targets if its documents count by their weights; it then has
+    ``sample_share`` of all tokens.
 
-    Token shares by attribute are raked to tempered targets.  A document's probability is
-    its cell's wanted share over its present share, scaled so that the most wanted cell
-    keeps all its documents; it is kept if a hash of ``row_key`` and ``seed`` falls below.
+    A document is kept if a hash of ``row_key`` and ``seed`` falls below its probability.
     The same row thus always meets the same fate, whatever the partitioning, and repeated
     rows share it.  Null attributes form a value of their own.  Documents without tokens
-    weigh nothing and are kept.  Input columns with the names of new ones are replaced.
+    are kept with weight 1.  Input columns with the names of new ones are replaced.
     """
-    carried = without(docs, [*attributes, "n_tokens", "keep_probability", "sampled"])
+    carried = without(docs, [*attributes, "n_tokens", "keep_probability", "repeat_weight", "sampled"])
     rated = docs.select(
         F.struct(*[docs[c] for c in carried]).alias("row"),
         (F.shiftrightunsigned(F.xxhash64(F.lit(seed), *row_key), 11) / float(1 << 53)).alias("chance"),
@@ -83,14 +93,16 @@ def sample_to_targets(
     )
     cells = materialize(rated.groupBy(*attributes).agg(F.sum("n_tokens").alias("tokens")).where("tokens > 0"))
     raked = rake(cells, {n: tempered_targets(cells, n, temperatures[n]) for n in attributes})
-    ratio = F.col("share") / F.col("tokens")
-    factors = raked.select(*[F.col(n).alias(f"cell_{n}") for n in attributes], (ratio / F.max(ratio).over(W.partitionBy())).alias("cell_probability"))
+    part = lambda column: F.col(column) / F.sum(column).over(W.partitionBy())
+    factors = raked.select(*[F.col(n).alias(f"cell_{n}") for n in attributes], (sample_share * part("share") / part("tokens")).alias("cell_uses"))
     same = reduce(Column.__and__, [F.col(n).eqNullSafe(F.col(f"cell_{n}")) for n in attributes])
-    probability = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("cell_probability")), F.lit(1.0))
+    uses = F.coalesce(F.when(F.col("n_tokens") > 0, F.col("cell_uses")), F.lit(1.0))
+    probability = F.least(uses, F.lit(1.0))
     return rated.join(broadcast_if_small(factors), same, "left").select(
         *[F.col("row").getField(c).alias(c) for c in carried],
         *attributes,
         "n_tokens",
         probability.alias("keep_probability"),
+        F.greatest(uses, F.lit(1.0)).alias("repeat_weight"),
         (F.col("chance") < probability).alias("sampled"),
     )
