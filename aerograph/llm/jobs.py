@@ -90,7 +90,7 @@ def rated_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def rate(docs: DataFrame, spark: SparkSession, tables_dir: str) -> DataFrame:
     labels = read_table(spark, tables_dir, "labels")
-    return quality.judge(docs, labels.where("quality = 1 AND NOT toxic <=> 1"))
+    return quality.judge(docs, labels.where("quality = 1 AND NOT toxic <=> 1"), labels.where("quality = 0"))
 
 
 def repeated_spans(spark: SparkSession, tables_dir: str) -> DataFrame:
