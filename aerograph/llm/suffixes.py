@@ -9,15 +9,19 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerograph.llm.hashing import byte_codes, text_bytes
+from aerograph.llm.hashing import Stretches, byte_codes, text_bytes
 from aerograph.llm.repeats import paths_of, repeated_paths
 from aerograph.llm.spans import windows_in
 from aerograph.llm.tables import as_before, by_doc, spool
+from aerograph.operators.joins import broadcast_if_small
+from aerograph.session import materialize
 
 #: Bytes of the stretch that files a string.
 ANCHOR_BYTES = 16
 #: Text bytes that are sorted at a time.
 BLOCK_BYTES = 1 << 22
+#: The pieces around an anchor that has more of them are dealt out string by string.
+FREQUENT_PIECES = 1 << 12
 
 
 def sort_suffixes(text: np.ndarray, depth: int) -> np.ndarray:
@@ -92,6 +96,38 @@ def open_paths(window: int):
     return rows
 
 
+def open_strings(window: int):
+    """For mapInPandas over (doc, text, paths): each string of the named paths by its hash,
+    and where in its path it starts."""
+
+    def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for doc, text, wanted in zip(batch["doc"], batch["text"], batch["paths"]):
+                codes = byte_codes(text)
+                own = paths_of(codes, window, ANCHOR_BYTES)
+                _, once = np.unique(own.contents, return_index=True)
+                once = once[np.isin(own.contents[once], wanted)]
+                starts, sizes = own.starts[once], own.ends[once] - own.starts[once]
+                at = windows_in(starts, own.ends[once])
+                each = lambda values: np.repeat(values, sizes)
+                strings = Stretches(codes)(at, at + window).view(np.int64)
+                yield pd.DataFrame({"anchor": each(own.anchors[once]), "string": strings, "doc": int(doc), "path": each(own.contents[once]), "at": at - each(starts)})
+
+    return rows
+
+
+def earlier_frequent_strings(texts: DataFrame, paths: DataFrame, window: int) -> DataFrame:
+    """What ``earlier_strings`` finds, for ``paths`` (doc, paths) around frequent anchors.
+
+    The first document of each string is found by an aggregate that combines before the
+    shuffle, so neither an anchor nor a string has to fit into the memory of one task."""
+    opened = texts.join(paths, "doc").mapInPandas(open_strings(window), "anchor long, string long, doc long, path long, at int")
+    strings = spool(opened, "frequent-strings")
+    key = ["anchor", "string"]
+    shared = strings.groupBy(*key).agg(F.min("doc").alias("first"), F.max("doc").alias("last")).where("first < last")
+    return strings.join(shared, key).where("doc > first").groupBy("doc", "path").agg(F.collect_list("at").alias("strings"))
+
+
 def earlier_strings(window: int):
     """For mapInPandas over (anchor, doc, path, piece), sorted by anchor: for each piece
     that has strings of an earlier document, where in it they start."""
@@ -169,17 +205,24 @@ def drop_repeated_strings(docs: DataFrame, window: int = 50) -> DataFrame:
 
     Paths (see ``repeats``) of which an earlier document has an exact copy go as a whole.
     Of the rest, only pieces that share an anchor with a different piece can have strings
-    in common; their suffixes are sorted and neighbours compared.
+    in common; their suffixes are sorted and neighbours compared.  Around anchors with very
+    many pieces, single strings are compared by their hashes instead.
     """
     keyed = by_doc(docs)
     texts = keyed.select("doc", "text")
     marks = spool(repeated_paths(texts, byte_codes, window, ANCHOR_BYTES, within=False), "repeated-strings")
     gathered = lambda df, name, column: df.groupBy("doc").agg(F.collect_list(column).alias(name))
-    unlike = gathered(marks.where("NOT repeats"), "paths", "path")
-    pieces = texts.join(unlike, "doc", "left").withColumn("doc", F.col("doc").cast("string")).mapInPandas(open_paths(window), "anchor long, doc long, path long, piece binary")
+    unlike = marks.where("NOT repeats")
+    frequent = materialize(unlike.groupBy("anchor").count().where(F.col("count") > FREQUENT_PIECES).select("anchor"))
+    crowded = None if frequent.isEmpty() else broadcast_if_small(frequent)
+    few = gathered(unlike if crowded is None else unlike.join(crowded, "anchor", "left_anti"), "paths", "path")
+    pieces = texts.join(few, "doc", "left").withColumn("doc", F.col("doc").cast("string")).mapInPandas(open_paths(window), "anchor long, doc long, path long, piece binary")
     partly = pieces.repartition("anchor").sortWithinPartitions("anchor").mapInPandas(
         earlier_strings(window), "doc long, path long, strings array<int>"
     )
+    if crowded is not None:
+        many = gathered(unlike.join(crowded, "anchor", "left_semi"), "paths", "path")
+        partly = partly.unionByName(earlier_frequent_strings(texts, many, window))
     made = ["n_bytes", "n_removed", "n_spans", "kept"]
     return (
         keyed.join(gathered(marks.where("repeats"), "paths", "path"), "doc", "left")
