@@ -147,7 +147,8 @@ def earlier_strings(window: int):
         mine = owner[late]
         at = late - (ends - sizes)[mine]
         who, cut = np.unique(mine, return_index=True)
-        return pd.DataFrame({"doc": block["doc"].to_numpy()[who], "path": block["path"].to_numpy()[who], "strings": np.split(at, cut[1:]) if len(who) else []})
+        strings = pd.Series(np.split(at, cut[1:]) if len(who) else [], dtype=object)  # also when nothing repeats
+        return pd.DataFrame({"doc": block["doc"].to_numpy()[who], "path": block["path"].to_numpy()[who], "strings": strings})
 
     def rows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held, size = [], 0
