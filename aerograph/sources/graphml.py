@@ -1,19 +1,17 @@
-"""GraphML ingestion with Spark's XML source.
+"""GraphML ingestion.
 
 A feed is a folder of GraphML files delivered over time; together they form one
-graph, and an edge may name a node held in another file.  Reading is three
-scans of the same files, one per element kind (``key``, ``node``, ``edge``); the
-XML source streams each file and materialises only the matching elements, so no
-file is parsed on the driver and files are read in parallel.  The XML source gives
-a file to one task; ``split_files`` reads large files in several.
+graph, and an edge may name a node held in another file.  The files are read once, each
+by as many tasks as its size asks for (see ``elements``), and Spark parses the single
+``key``, ``node`` and ``edge`` elements.
 
 Each element keeps where it came from: the file (relative to the feed folder)
-and its position in document order, taken from the split offset and the
-row order of the scan.  Data keys resolve through the declarations of the same
+and its position in document order.  Data keys resolve through the declarations of the same
 file; a repeated key keeps its last value and an absent property takes the
 key's declared default.  Values are typed by the fixed table schema: text is
-kept exactly, numbers are read after trimming white space, and unreadable
-numbers become null.  Elements with an unreadable id or a missing label are
+kept exactly, blank and empty text included, numbers are read after trimming white
+space, and unreadable numbers become null.  An empty tag (``<data key="code"/>``) stands
+for null.  Elements with an unreadable id or a missing label are
 quarantined with a reason; among valid elements of one id, the one from the
 file delivered last wins (ties: greater file name), and within a file the later
 element.
@@ -30,6 +28,7 @@ from pyspark.sql import types as T
 
 from aerograph.operators.joins import broadcast_if_small
 from aerograph.schema import EDGE_PROPERTIES, EDGE_SCHEMA, VERTEX_PROPERTIES, VERTEX_SCHEMA
+from aerograph.sources.elements import TEXT_MARK, read_elements
 
 KEY_READ_SCHEMA = "_id string, _for string, `_attr.name` string, `_attr.type` string, default string"
 NODE_READ_SCHEMA = "_id string, data array<struct<_key: string, _VALUE: string>>"
@@ -50,7 +49,7 @@ class GraphMLFeed:
     ``keys``: file_name, key_id, key_for, attr_name, attr_type, default_value.
     ``nodes``: file_name, element_id, data (array of key/value structs), seq.
     ``edges``: file_name, element_id, source, target, data, seq.
-    ``deliveries``: file_name, delivered_at — one row per file of the feed.
+    ``deliveries``: file_name, delivered_at and, if known, exported_at — one row per file.
     ``seq`` orders elements of one file in document order.
     """
 
@@ -62,7 +61,6 @@ class GraphMLFeed:
     def release(self) -> None:
         """Free what reading kept in memory, once the tables that use it are written."""
         self.keys.unpersist()
-        self.deliveries.unpersist()
 
 
 def _qualified_root(spark: SparkSession, root: str) -> str:
@@ -87,36 +85,9 @@ def _relative_name(root_uri: str) -> Column:
     )
 
 
-def _scan(spark: SparkSession, paths: list[str], row_tag: str, schema: str, mode: str) -> DataFrame:
-    return (
-        spark.read.format("xml")
-        .option("rowTag", row_tag)
-        .option("ignoreSurroundingSpaces", "false")
-        .option("mode", mode)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.graphml")
-        .schema(schema)
-        .load(paths)
-    )
-
-
-def _scan_split(spark: SparkSession, paths: list[str], row_tag: str, schema: str, mode: str) -> DataFrame:
-    """Like ``_scan``, but a file is cut at closing tags, so several tasks share it."""
-    close = f"</{row_tag}>"
-    pieces = (
-        spark.read.option("lineSep", close)
-        .option("recursiveFileLookup", "true")
-        .option("pathGlobFilter", "*.graphml")
-        .text(paths)
-        .select("value", "_metadata")
-    )
-    # what a closing tag can't delimit must not vanish
-    unfit = F.col("value").rlike(rf"<{row_tag}(\s[^>]*)?/>|<!--|<!\[CDATA\[")
-    message = F.lit(f"a file with empty {row_tag} tags, comments or CDATA can't be read in parts")
-    opened = rf"(?s)<{row_tag}[\s>]"
-    element = F.concat(F.lit(f"<{row_tag}"), F.substring_index("value", f"<{row_tag}", -1), F.lit(close))
-    parsed = F.from_xml(F.when(unfit, F.raise_error(message)).otherwise(element), schema, {"mode": mode, "ignoreSurroundingSpaces": "false"})
-    return pieces.where(unfit | F.col("value").rlike(opened)).select(parsed.alias("element"), "_metadata").select("element.*", "_metadata")
+def _unmarked(text: Column) -> Column:
+    """Text without the mark that the reader puts before it."""
+    return F.when(text.startswith(TEXT_MARK), F.substring(text, 2, 1 << 30)).otherwise(text)
 
 
 def read_graphml(
@@ -125,85 +96,62 @@ def read_graphml(
     manifest: DataFrame | None = None,
     mode: str = "FAILFAST",
     file_names: list[str] | None = None,
-    split_files: bool = False,
 ) -> GraphMLFeed:
     """Read every ``*.graphml`` file under ``root`` (a folder, searched
     recursively, or a single file).
 
-    ``manifest`` (file_name, delivered_at) states the delivery time of each file,
-    names relative to ``root``; only listed files belong to the feed.  Without
+    ``manifest`` (file_name, delivered_at and perhaps exported_at) states the times of each
+    file, names relative to ``root``; only listed files belong to the feed.  Without
     it, each file's modification time is its delivery time.  ``mode`` is the XML
-    parse mode: ``FAILFAST`` stops on a malformed file instead of inventing rows.
+    parse mode: ``FAILFAST`` stops on a malformed element instead of inventing rows.
+    A file that ends before its graph does always fails.
 
-    With ``file_names`` (relative to ``root``) no other file is opened.  With
-    ``split_files`` several tasks read one file; this needs nodes and edges with closing
-    tags, and no comments or CDATA among them, and fails on files that differ.
+    With ``file_names`` (relative to ``root``) no other file is opened.
     """
     paths = [root] if file_names is None else [f"{root.rstrip('/')}/{_literal_path(n)}" for n in file_names]
-    scan = _scan_split if split_files else _scan
-    root_uri = _qualified_root(spark, root)
-    name = _relative_name(root_uri)
-
-    keys = _scan(spark, paths, "key", KEY_READ_SCHEMA, mode).select(
-        name.alias("file_name"),
-        F.col("_id").alias("key_id"),
-        F.col("_for").alias("key_for"),
-        F.col("`_attr.name`").alias("attr_name"),
-        F.col("`_attr.type`").alias("attr_type"),
-        F.col("default").alias("default_value"),
+    files = (
+        spark.read.format("binaryFile")
+        .option("recursiveFileLookup", "true")
+        .option("pathGlobFilter", "*.graphml")
+        .load(paths)
+        .select(
+            F.xxhash64("_metadata.file_path").alias("file"),
+            _relative_name(_qualified_root(spark, root)).alias("file_name"),
+            F.col("modificationTime").alias("delivered_at"),
+        )
     )
+    if manifest is not None:
+        files = files.drop("delivered_at").join(broadcast_if_small(manifest), "file_name")
+    found = read_elements(spark, paths, "graphml", ("key", "node", "edge"), ("data", "default"), "*.graphml")
+    found = found.join(broadcast_if_small(files.select("file", "file_name")), "file")
 
-    def elements(tag: str, schema: str, extra: list[Column]) -> DataFrame:
-        raw = scan(spark, paths, tag, schema, mode)
-        # Position in document order: the split's start offset, then row order
-        # within the split (computed directly on the scan, before any shuffle).
-        seq = F.struct(
-            F.col("_metadata.file_block_start").alias("block"),
-            F.monotonically_increasing_id().alias("row"),
-        )
-        data = F.transform(
-            F.coalesce(F.col("data"), F.array().cast("array<struct<_key: string, _VALUE: string>>")),
-            lambda d: F.struct(d["_key"].alias("key"), d["_VALUE"].alias("value")),
-        )
-        return raw.select(
-            name.alias("file_name"),
-            F.col("_id").alias("element_id"),
-            *extra,
-            data.alias("data"),
-            seq.alias("seq"),
-        )
+    def elements(tag: str, schema: str) -> DataFrame:
+        parsed = F.from_xml("xml", schema, {"mode": mode, "ignoreSurroundingSpaces": "false"})
+        return found.where(F.col("tag") == tag).select("file_name", F.struct("block", "at").alias("seq"), parsed.alias("e"))
 
-    nodes = elements("node", NODE_READ_SCHEMA, [])
-    edges = elements(
-        "edge",
-        EDGE_READ_SCHEMA,
-        [F.col("_source").alias("source"), F.col("_target").alias("target")],
+    data = F.transform(
+        F.coalesce(F.col("e.data"), F.array().cast("array<struct<_key: string, _VALUE: string>>")),
+        lambda d: F.struct(d["_key"].alias("key"), _unmarked(d["_VALUE"]).alias("value")),
     )
-
-    if manifest is not None:
-        deliveries = manifest.select("file_name", "delivered_at")
-        listed = deliveries.select("file_name")
-        keys = keys.join(broadcast_if_small(listed), "file_name", "left_semi")
-        nodes = nodes.join(broadcast_if_small(listed), "file_name", "left_semi")
-        edges = edges.join(broadcast_if_small(listed), "file_name", "left_semi")
-    else:
-        files = (
-            spark.read.format("binaryFile")
-            .option("recursiveFileLookup", "true")
-            .option("pathGlobFilter", "*.graphml")
-            .load(paths)
-            .select(F.col("path").alias("_p"), F.col("modificationTime").alias("delivered_at"))
-        )
-        prefix = root_uri + "/"
-        deliveries = files.select(
-            F.when(F.col("_p").startswith(prefix), F.substring("_p", len(prefix) + 1, 1 << 30))
-            .otherwise(F.substring_index("_p", "/", -1))
-            .alias("file_name"),
-            "delivered_at",
-        )
-    # Declarations are few (files x keys) but finding them parses every file;
-    # keep them after the first use instead of re-reading the feed.
-    return GraphMLFeed(keys.persist(), nodes, edges, deliveries.persist())
+    keys = elements("key", KEY_READ_SCHEMA).select(
+        "file_name",
+        F.col("e._id").alias("key_id"),
+        F.col("e._for").alias("key_for"),
+        F.col("e.`_attr.name`").alias("attr_name"),
+        F.col("e.`_attr.type`").alias("attr_type"),
+        _unmarked(F.col("e.default")).alias("default_value"),
+    )
+    nodes = elements("node", NODE_READ_SCHEMA).select("file_name", F.col("e._id").alias("element_id"), data.alias("data"), "seq")
+    edges = elements("edge", EDGE_READ_SCHEMA).select(
+        "file_name",
+        F.col("e._id").alias("element_id"),
+        F.col("e._source").alias("source"),
+        F.col("e._target").alias("target"),
+        data.alias("data"),
+        "seq",
+    )
+    times = ["delivered_at", *(["exported_at"] if "exported_at" in files.columns else [])]
+    return GraphMLFeed(keys.persist(), nodes, edges, files.select("file_name", *times))
 
 
 # -- typing ------------------------------------------------------------------------
@@ -236,20 +184,21 @@ def _file_keys(keys: DataFrame, kind: str) -> DataFrame:
     return names.join(defaults, "file_name", "left")
 
 
+def _named(elements: DataFrame, keys: DataFrame) -> DataFrame:
+    """``elements`` with ``named``, their data by property name: each key is looked up among
+    its file's declarations once."""
+    prop = lambda d: F.struct(F.try_element_at(F.col("kmap"), d["key"]).alias("prop"), d["value"].alias("value"))
+    return elements.join(keys, "file_name", "left").withColumn(
+        "named", F.filter(F.transform("data", prop), lambda r: r["prop"].isNotNull())
+    )
+
+
 def _resolve(props: list[tuple[str, T.DataType]]) -> list[Column]:
-    """Typed property columns: each data entry is named through the file's key
-    map once, then every property takes its last entry, or the declared
+    """Typed property columns: every property takes its last entry, or the declared
     default when it has none."""
-    named = F.filter(
-        F.transform(
-            F.col("data"),
-            lambda d: F.struct(F.try_element_at(F.col("kmap"), d["key"]).alias("prop"), d["value"].alias("value")),
-        ),
-        lambda r: r["prop"].isNotNull(),
-    )
     out = []
     for prop, dtype in props:
-        vals = F.filter(named, lambda r: r["prop"] == F.lit(prop))
+        vals = F.filter("named", lambda r: r["prop"] == F.lit(prop))
         default = F.try_element_at(F.col("dmap"), F.lit(prop))
         raw = F.when(F.size(vals) > 0, F.try_element_at(vals, F.lit(-1))["value"]).otherwise(default)
         out.append(_typed(raw, dtype).alias(prop))
@@ -264,7 +213,7 @@ def typed_nodes(feed: GraphMLFeed) -> DataFrame:
     """Every node occurrence, typed: file_name, element_id, seq, delivered_at,
     the 16 vertex columns and ``reason`` (null for valid nodes)."""
     fk = broadcast_if_small(_file_keys(feed.keys, "node"))
-    n = feed.nodes.join(fk, "file_name", "left").join(
+    n = _named(feed.nodes, fk).join(
         broadcast_if_small(feed.deliveries), "file_name", "left"
     )
     typed = n.select(
@@ -286,7 +235,7 @@ def typed_edges(feed: GraphMLFeed) -> DataFrame:
     """Every edge occurrence, typed: file_name, element_id, seq, delivered_at,
     the 5 edge columns and ``reason``."""
     fk = broadcast_if_small(_file_keys(feed.keys, "edge"))
-    e = feed.edges.join(fk, "file_name", "left").join(
+    e = _named(feed.edges, fk).join(
         broadcast_if_small(feed.deliveries), "file_name", "left"
     )
     typed = e.select(

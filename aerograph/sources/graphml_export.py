@@ -5,9 +5,6 @@ document (declarations, then its elements), written in parallel by Spark's text
 writer without a shuffle.  The feed reader reads the folder back as one graph:
 edges may name nodes held in other files.  Keys are named after the properties
 and typed by the fixed schemas; null values are simply omitted.
-
-Spark's XML source reads empty or whitespace-only text as null, so such string
-values do not survive a round trip.
 """
 
 from __future__ import annotations

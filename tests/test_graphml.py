@@ -4,10 +4,15 @@ GraphML files unchanged, and ingestion rules hold on hand-written files."""
 import datetime
 import os
 
+import pandas as pd
+import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
+from aerograph.schema import EDGE_SCHEMA, VERTEX_SCHEMA, conform
 from aerograph.session import scoped_conf
 from aerograph.sources import graphml
+from aerograph.sources.elements import HEAD, REST, ElementCutter, cut_parts, join_ends, read_elements
 from aerograph.sources.graphml_export import write_graphml
 from aerograph.sources.tables import load_graph
 from aerograph.streaming.ingest import FILES, FeedIngest
@@ -80,24 +85,65 @@ def test_ingestion_rules(spark, tmp_out):
     ]
 
 
-def test_large_files_read_in_parts(spark, tmp_out):
-    # made-up nodes; a later element replaces an earlier one of the same id
-    node = lambda i, code: f'<node id="{i % 900}"><data key="a">airport</data><data key="b">airport</data><data key="c">{code} </data></node>\n'
-    keys = "".join(f'<key id="{k}" for="{kind}" attr.name="{name}" attr.type="string"/>\n' for k, kind, name in [("a", "node", "labelV"), ("b", "node", "type"), ("c", "node", "code"), ("e", "edge", "labelE")])
+def large_file(nodes: int) -> str:
+    """A made-up graph: all nodes, then all edges; later nodes replace earlier ones."""
+    keys = "".join(
+        f'<key id="{k}" for="{kind}" attr.name="{name}" attr.type="string"/>\n'
+        for k, kind, name in [("a", "node", "labelV"), ("b", "node", "type"), ("c", "node", "code"), ("e", "edge", "labelE")]
+    )
+    node = lambda i: f'<node id="{i % 900}"><data key="a">airport</data><data key="b">a > b</data><data key="c">{i} </data></node>\n'
     edges = "".join(f'<edge id="{i}" source="{i}" target="1"><data key="e">route</data></edge>\n' for i in range(700))
+    aside = '<!-- <node id="-1"/> --><node id="5000"/><node id="5001" name="x/>"></node>'
+    return f"<graphml>\n{keys}<graph>\n{''.join(map(node, range(nodes)))}{aside}{edges}</graph>\n</graphml>\n"
+
+
+def test_several_tasks_read_one_file(spark, tmp_out):
     path = os.path.join(tmp_out, "large.graphml")
     with open(path, "w", encoding="utf-8") as fh:
-        fh.write(f"<graphml>\n{keys}<graph>\n{''.join(node(i, i) for i in range(2000))}{edges}</graph>\n</graphml>\n")
-    whole = graphml.read_graphml(spark, path)
-    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
-        parts = graphml.read_graphml(spark, path, split_files=True)
-        assert parts.nodes.rdd.getNumPartitions() > 5
-        assert_same_bag(graphml.vertex_table(parts).collect(), graphml.vertex_table(whole).collect())
-        assert_same_bag(graphml.edge_table(parts).collect(), graphml.edge_table(whole).collect())
-    with open(path, "a", encoding="utf-8") as fh:
-        fh.write('<node id="5"/>')
-    with pytest.raises(Exception, match="can't be read in parts"):
-        graphml.read_graphml(spark, path, split_files=True).nodes.collect()
+        fh.write(large_file(2000))
+    with scoped_conf(spark, {"spark.sql.files.maxPartitionBytes": "20000", "spark.sql.files.openCostInBytes": "0"}):
+        found = read_elements(spark, [path], "graphml", ("node", "edge"), ("data",), "*")
+        longest, parts = found.agg(F.max(F.length("xml")), F.countDistinct("block")).first()
+        assert longest < 150 and parts > 5
+        feed = graphml.read_graphml(spark, path)
+    codes = {r["id"]: (r["code"], r["type"]) for r in graphml.vertex_table(feed).collect()}
+    assert codes == {i: (f"{i + 900 * ((1999 - i) // 900)} ", "a > b") for i in range(900)}
+    assert sorted(r["id"] for r in graphml.edge_table(feed).collect()) == list(range(700))
+    assert sorted(r["element_id"] for r in graphml.quarantine(feed).collect()) == ["5000", "5001"]
+
+
+@pytest.mark.parametrize("size", [7, 60, 5000])
+def test_parts_may_hold_less_than_an_element(size):
+    cutter = ElementCutter(("key", "node", "edge"), ("data",))
+    text = large_file(30)
+    pieces = text[: text.rindex(">")].split(">")
+    part = lambda at: pa.RecordBatch.from_pydict({"value": pieces[at : at + size], "file": [1] * len(pieces[at : at + size]), "block": [at] * len(pieces[at : at + size])})
+    parts = (b for at in range(0, len(pieces), size) for b in cut_parts(cutter)(iter([part(at)])))
+    rows = pa.Table.from_batches(parts).to_pandas()
+    ends = rows["tag"].isin([HEAD, REST])
+    across = pd.concat(join_ends(cutter, "graphml")(iter([rows[ends]])))
+    found = pd.concat([rows[~ends], across]).sort_values(["block", "at"])["xml"]
+    assert list(found) == [xml for _, xml in cutter.cut(text)[1]]
+
+
+@pytest.mark.parametrize("end", [60, 9000, -12])
+def test_a_cut_file_fails(spark, tmp_out, end):
+    path = os.path.join(tmp_out, "cut.graphml")
+    with open(path, "w", encoding="utf-8") as fh:
+        fh.write(large_file(100)[:end])
+    with pytest.raises(Exception, match="cut short"):
+        graphml.read_graphml(spark, path)
+
+
+def test_blank_text_survives(spark, tmp_out):
+    values = ["", " ", "  ", "\n\t", " a ", "]]>", "<data>&amp;", "\r\n", "é\u2028", None]
+    v = spark.createDataFrame([(i, " ", "", c, c) for i, c in enumerate(values)], "id long, labelV string, type string, code string, desc string")
+    v = conform(v, VERTEX_SCHEMA)
+    e = conform(spark.createDataFrame([(1, 0, 1, "")], "id long, src long, dst long, labelE string"), EDGE_SCHEMA)
+    write_graphml(spark, v, e, os.path.join(tmp_out, "blank"))
+    feed = graphml.read_graphml(spark, os.path.join(tmp_out, "blank"))
+    assert_same_bag(graphml.vertex_table(feed).collect(), v.collect())
+    assert_same_bag(graphml.edge_table(feed).collect(), e.collect())
 
 
 def test_a_batch_opens_only_its_files(spark, tmp_path):
