@@ -272,6 +272,24 @@ def airport_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
     return algorithms.airport_pagerank(load_graph(spark, tables_dir))
 
 
+def nearest_direct_airport(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.nearest_direct_airport(load_graph(spark, tables_dir))
+
+
+def airport_closure_impact(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.airport_closure_impact(load_graph(spark, tables_dir))
+
+
+def country_shortest_itineraries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.country_shortest_itineraries(load_graph(spark, tables_dir))
+
+
 # -- estimates and audits -------------------------------------------------------------
 
 
