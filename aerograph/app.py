@@ -20,6 +20,7 @@ from aerograph.operators.graph import PropertyGraph
 from aerograph.plans import containment, routes
 from aerograph.session import ensure_checkpoint_dir, materialize, recommended_conf
 from aerograph.sources import graphml, reports
+from aerograph.sources.graphml_export import write_single_graphml
 
 ELEVATION_REPORTS = ("b2", "b22")
 ROUTE_REPORTS = ("b1", "b1-all")
@@ -65,6 +66,20 @@ def load_graphml_graph(
     return LoadedGraph(PropertyGraph(materialize(v), materialize(e)), q)
 
 
+def merge_graphml(spark: SparkSession, input_path: str, out_dir: str, file_name: str, manifest: DataFrame | None = None) -> str:
+    """Merge all GraphML files under ``input_path`` into one file that alone gives the same
+    graph, for jobs that take a single file; returns its path."""
+    g = load_graphml_graph(spark, input_path, manifest).graph
+    return write_single_graphml(spark, g.vertices, g.edges, out_dir, file_name)
+
+
+def elements_table(g: PropertyGraph) -> DataFrame:
+    """Vertices and edges as one table: ``kind`` is ``node`` or ``edge``, and columns that a
+    kind doesn't have are null."""
+    nodes = g.vertices.select(F.lit("node").alias("kind"), "*")
+    return nodes.unionByName(g.edges.select(F.lit("edge").alias("kind"), "*"), allowMissingColumns=True)
+
+
 def elevation_report_lines(spark: SparkSession, g: PropertyGraph) -> DataFrame:
     """``(report, line_no, line)`` for both elevation reports, computed from one
     checkpointed per-group histogram."""

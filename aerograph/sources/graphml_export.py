@@ -18,6 +18,7 @@ from pyspark.sql import types as T
 
 from aerograph.functions.xml import attribute, escape_text
 from aerograph.schema import EDGE_PROPERTIES, VERTEX_PROPERTIES
+from aerograph.sources.reports import write_text_file
 
 _TYPE_NAMES = {T.StringType(): "string", T.IntegerType(): "int", T.DoubleType(): "double"}
 
@@ -81,18 +82,29 @@ def _documents(head: list[str], tail: list[str]):
     return wrap
 
 
+HEAD = [
+    '<?xml version="1.0" encoding="UTF-8"?>',
+    '<graphml xmlns="http://graphml.graphdrawing.org/xmlns">',
+    *key_declarations(),
+    '<graph id="G" edgedefault="directed">',
+]
+TAIL = ["</graph>", "</graphml>"]
+
+
+def write_single_graphml(spark: SparkSession, vertices: DataFrame, edges: DataFrame, out_dir: str, file_name: str) -> str:
+    """Write ``vertices`` and then ``edges`` as one GraphML file, replacing an earlier one
+    when it is complete; returns its path.  One task writes it, sorting on disk."""
+    frame = spark.createDataFrame([(0, "\n".join(HEAD)), (3, "\n".join(TAIL))], "part int, line string")
+    nodes = node_lines(vertices).select(F.lit(1).alias("part"), "line")
+    lines = frame.unionByName(nodes).unionByName(edge_lines(edges).select(F.lit(2).alias("part"), "line"))
+    return write_text_file(spark, lines, ["part"], out_dir, file_name)
+
+
 def write_graphml(spark: SparkSession, vertices: DataFrame, edges: DataFrame, out_dir: str) -> list[str]:
     """Write ``vertices`` and ``edges`` under ``out_dir`` (which must not exist)
     as ``part-*.graphml`` files; returns the written file paths."""
-    head = [
-        '<?xml version="1.0" encoding="UTF-8"?>',
-        '<graphml xmlns="http://graphml.graphdrawing.org/xmlns">',
-        *key_declarations(),
-        '<graph id="G" edgedefault="directed">',
-    ]
-    tail = ["</graph>", "</graphml>"]
     lines = node_lines(vertices).unionByName(edge_lines(edges))
-    docs = lines.mapInPandas(_documents(head, tail), "line string")
+    docs = lines.mapInPandas(_documents(HEAD, TAIL), "line string")
     docs.write.mode("error").text(out_dir)
 
     jvm = spark.sparkContext._jvm
