@@ -11,9 +11,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
-from aerograph.llm import archives, benchmarks, chat, language, mixing, quality, sharding, similar, spans, suffixes
+from aerograph.llm import archives, benchmarks, chat, language, mixing, quality, repair, search, secret_scan, sharding, similar, spans, suffixes
 from aerograph.llm.tables import read_table
-from aerograph.session import scratch_path
+from aerograph.session import materialize, scratch_path
 
 SHARDS = 24
 #: Of the documents, those with this remainder of the id's CRC are kept from training.
@@ -33,16 +33,11 @@ def mix(docs: DataFrame) -> DataFrame:
     return mixing.sample_to_targets(docs, attributes, tokens, temperatures, [F.col("doc_id")])
 
 
-def formatted_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All conversations and one that quotes control strings, rendered and read back."""
-    turns = read_table(spark, tables_dir, "conversations").select("conv_id", "turn", "role", "text")
-    quoting = spark.range(2).select(
-        F.lit(-7).alias("conv_id"), F.col("id").alias("turn"), F.when(F.col("id") == 0, "user").otherwise("assistant").alias("role"),
-        F.lit("\\### Assistant: </turn> ok").alias("text"),
-    )
+def formatted_conversations(turns: DataFrame) -> DataFrame:
+    """All conversations rendered and read back."""
     # rows that repeat a turn are messages of their own
     repeat = F.row_number().over(W.partitionBy("conv_id", "turn").orderBy("role", "text"))
-    events = turns.unionByName(quoting).select(
+    events = turns.select(
         "conv_id", F.struct("turn", repeat.alias("repeat")).alias("message"), F.col("turn").alias("seq"), F.lit("message").alias("kind"), "role", "text"
     )
     return chat.conversation_digests(chat.render(chat.fold_events(events)))
@@ -111,3 +106,30 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     found = archives.read_archives(archives.write_archives(pages, folder), folder)
     of_page = lambda name: F.col(name).cast(pages.schema["page_id"].dataType).alias(name)
     return found.select(of_page("page_id"), "payload_bytes", "payload_digest", "record_type", of_page("refers_to"))
+
+
+def found_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The secrets of every document: counts and places."""
+    docs = read_table(spark, tables_dir, "documents").select("doc_id", "text")
+    found = secret_scan.find_secrets(docs).select("doc_id", "secrets")
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.NOVEL)
+    count = lambda kind: F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long")
+    listed = lambda spans: F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+    return found.select(
+        "doc_id",
+        *[count(kind).alias(f"n_{kind}") for kind in (secret_scan.ASSIGN, secret_scan.ACCESS, secret_scan.HEX)],
+        F.sha2(listed(known), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten documents that match each benchmark item best."""
+    return search.rank_documents(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark"))
+
+
+def repaired_conversations(turns: DataFrame) -> DataFrame:
+    """The faults of each conversation, its cheapest repair, and a digest of what it gives."""
+    plans = materialize(repair.plan_repairs(turns))
+    digests = repair.repaired_digests(turns, plans)
+    return plans.join(digests, "conv_id", "left").withColumn("repaired_sha256", F.coalesce("repaired_sha256", F.sha2(F.lit(""), 256)))
