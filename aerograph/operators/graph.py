@@ -65,6 +65,7 @@ class PropertyGraph:
         edge_columns: Iterable[str] | None = None,
         broadcast_vertices: Iterable[str] = (),
         broadcast_rows: int = DEFAULT_BROADCAST_ROWS,
+        spread_hubs: bool = False,
     ) -> DataFrame:
         """One row per binding of the pattern ``steps``.
 
@@ -75,7 +76,8 @@ class PropertyGraph:
         Names in ``broadcast_vertices`` are broadcast when a row-count check
         shows the filtered side is small; otherwise they join by shuffle.
         Every step must touch an element bound by an earlier one, so the plan
-        never contains a Cartesian product.
+        never contains a Cartesian product.  With ``spread_hubs`` the edges of a vertex
+        that has more than a partition's share of them are joined in several tasks.
         """
         vertex_where = dict(vertex_where or {})
         edge_where = dict(edge_where or {})
@@ -122,10 +124,14 @@ class PropertyGraph:
                     conds.append(F.col(f"{t}.id") == F.col(f"{ename}.dst"))
                 if not conds:
                     raise ValueError(f"step {i} ({s})-[{e}]->({t}) touches no bound vertex")
+                if spread_hubs and len(conds) == 1:
+                    vertex, end = (s, "src") if s in bound else (t, "dst")
+                    df, es = self._spread(df, f"{vertex}.id", es, f"{ename}.{end}")
+                    conds.append(F.col("_copy") == F.col("_part"))
                 cond = conds[0]
                 for c in conds[1:]:
                     cond = cond & c
-                df = df.join(es, cond)
+                df = df.join(es, cond).drop("_copy", "_part")
             ends = [(s, "src"), (t, "dst")]
             if t in to_broadcast and s not in to_broadcast:
                 ends.reverse()  # join the small, broadcast side first
@@ -143,14 +149,15 @@ class PropertyGraph:
             df = df.drop(*hidden)
         return df
 
-    def find_one_hop(self, **kw) -> DataFrame:
-        """``(a)-[e]->(b)``."""
-        return self.match([("a", "e", "b")], **kw)
-
-    def find_two_hop(self, **kw) -> DataFrame:
-        """``(a)-[e]->(b); (b)-[e2]->(c)``."""
-        return self.match([("a", "e", "b"), ("b", "e2", "c")], **kw)
-
-    def find_converging(self, **kw) -> DataFrame:
-        """``(c)-[]->(a); (p)-[]->(a)``: ordered pairs of edges into one vertex."""
-        return self.match([("c", None, "a"), ("p", None, "a")], **kw)
+    def _spread(self, df: DataFrame, vertex: str, edges: DataFrame, end: str) -> tuple[DataFrame, DataFrame]:
+        """``edges`` dealt out by ``_part`` where many share an ``end``, and ``df`` with a
+        ``_copy`` of each row for every part of its ``vertex``."""
+        parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        share = max(1, self.edges.count() // parts)
+        # no more vertices than partitions have more than a partition's share of edges
+        busy = edges.groupBy(F.col(end).alias("_hub")).agg(F.ceil(F.count("*") / share).alias("_n")).where("_n > 1")
+        n = F.coalesce("_n", F.lit(1))
+        dealt = edges.join(F.broadcast(busy), F.col(end) == F.col("_hub"), "left")
+        dealt = dealt.withColumn("_part", F.pmod(F.xxhash64(end.split(".")[0]), n)).drop("_hub", "_n")
+        copied = df.join(F.broadcast(busy), F.col(vertex) == F.col("_hub"), "left")
+        return copied.withColumn("_copy", F.explode(F.sequence(F.lit(0).cast("long"), n - 1))).drop("_hub", "_n"), dealt

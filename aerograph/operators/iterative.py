@@ -159,6 +159,57 @@ def connected_components(vertex_ids: DataFrame, edges: DataFrame, max_rounds: in
     )
 
 
+def strong_components(vertex_ids: DataFrame, edges: DataFrame) -> DataFrame:
+    """Strongly connected components: ``(id, component)`` with the smallest id of each.
+
+    Every vertex takes the smallest id from which it can be reached.  A vertex that keeps
+    its own is the smallest of its component, which are the vertices of the same colour
+    that reach it.  These go, as do vertices without a way in or out, and the rest is
+    coloured again."""
+    pairs = _cut(edges.where("src != dst").select("src", "dst").distinct())
+    left = _cut(vertex_ids.select("id").distinct())
+    done = []
+    while True:
+        through = left.join(pairs.select(F.col("src").alias("id")), "id", "left_semi").join(pairs.select(F.col("dst").alias("id")), "id", "left_semi")
+        through = _cut(through)
+        done.append(left.join(through, "id", "left_anti").select("id", F.col("id").alias("component")))
+        if through.isEmpty():
+            return reduce(DataFrame.unionByName, done)
+        colours = changed = through.withColumn("colour", F.col("id"))
+        while True:
+            offered = changed.join(pairs, changed["id"] == pairs["src"]).groupBy(F.col("dst").alias("id")).agg(F.min("colour").alias("offer"))
+            better = colours.join(offered, "id").where("offer < colour").select("id", F.col("offer").alias("colour"))
+            changed, found = _cut_counted(better)
+            if not found:
+                break
+            colours = _cut(colours.join(changed, "id", "left_anti").unionByName(changed))
+        to, of = colours.toDF("dst", "to"), colours.toDF("src", "of")
+        backwards = pairs.join(to, "dst").join(of, "src").where("to = of").select(F.col("dst").alias("src"), F.col("src").alias("dst"))
+        whole = bfs_levels(colours.where("id = colour").select("id"), backwards).select("id")
+        done.append(colours.join(whole, "id", "left_semi").select("id", F.col("colour").alias("component")))
+        left = _cut(through.join(whole, "id", "left_anti"))
+        pairs = _cut(pairs.join(left.toDF("src"), "src", "left_semi").join(left.toDF("dst"), "dst", "left_semi"))
+
+
+def triangles(edges: DataFrame) -> DataFrame:
+    """``id, neighbours, triangles`` of every vertex with an edge to another; direction and
+    parallel edges don't matter.
+
+    Each edge points to the end with more neighbours.  So even a hub starts few of the
+    pairs of edges that may close a triangle: at most the root of twice all edges."""
+    ends = edges.where("src != dst").select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"))
+    pairs = _cut(ends.distinct())
+    both = pairs.select(F.col("a").alias("id")).unionByName(pairs.select(F.col("b").alias("id")))
+    degrees = _cut(both.groupBy("id").agg(F.count("*").alias("neighbours")))
+    rank = lambda end: degrees.select(F.col("id").alias(end), F.struct("neighbours", "id").alias(f"{end}_rank"))
+    ranked = pairs.join(rank("a"), "a").join(rank("b"), "b")
+    ordered = _cut(ranked.select(F.least("a_rank", "b_rank").alias("low"), F.greatest("a_rank", "b_rank").alias("high")))
+    wedges = ordered.join(ordered.withColumnRenamed("high", "higher"), "low").where("high < higher")
+    closed = wedges.join(ordered.select(F.col("low").alias("high"), F.col("high").alias("higher")), ["high", "higher"], "left_semi")
+    corners = closed.select(F.explode(F.array("low.id", "high.id", "higher.id")).alias("id")).groupBy("id").agg(F.count("*").alias("triangles"))
+    return degrees.join(corners, "id", "left").select("id", "neighbours", F.coalesce("triangles", F.lit(0)).cast("long").alias("triangles"))
+
+
 def pagerank(
     vertex_ids: DataFrame,
     edges: DataFrame,

@@ -15,6 +15,7 @@ from aerograph.sources import graphml
 from aerograph.sources.elements import HEAD, REST, ElementCutter, cut_parts, join_ends, read_elements
 from aerograph.sources.graphml_export import write_graphml
 from aerograph.sources.tables import load_graph
+from aerograph.streaming import ingest
 from aerograph.streaming.ingest import FILES, FeedIngest
 from tests.helpers import assert_same_bag
 
@@ -146,6 +147,17 @@ def test_blank_text_survives(spark, tmp_out):
     assert_same_bag(graphml.edge_table(feed).collect(), e.collect())
 
 
+def test_whole_tables_are_written_now_and_then(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(ingest, "COMPACT_EVERY", 2)
+    job = FeedIngest(spark, str(tmp_path), str(tmp_path / "state"))
+    for i in range(4):
+        (tmp_path / f"{i}.graphml").write_text(FILE_A.replace('id="9"', f'id="{20 + i}"').replace("XY ", f"X{i}"), encoding="utf-8")
+        job.apply(spark.createDataFrame([(f"{i}.graphml", datetime.datetime(2026, 1, 9 - i % 2))], FILES), i)
+    assert sorted(r["id"] for r in job.edges().collect()) == [20, 21, 22, 23]
+    assert {r["id"]: r["code"] for r in job.vertices().collect()} == {1: "X2", 2: None}
+    assert job.tables.read("edges", since=2).count() == 4 and job.tables.read("edges", since=3).count() == 1
+
+
 def test_a_batch_opens_only_its_files(spark, tmp_path):
     feed, state = tmp_path / "feed", str(tmp_path / "state")
     os.makedirs(feed)

@@ -1,7 +1,6 @@
 """Tables in several files, interrupted commits, unfinished loops and wrong report names."""
 
 import datetime
-import os
 import shutil
 
 import pytest
@@ -9,7 +8,7 @@ from pyspark.sql import functions as F
 
 from aerograph import app, jobs
 from aerograph.operators.iterative import connected_components, shortest_paths_to
-from aerograph.streaming.commit_log import CommittedTables
+from aerograph.streaming.batches import BatchTables
 from aerograph.streaming.late_files import MANIFEST, LateFileReport
 from tests.helpers import assert_same_bag
 
@@ -23,20 +22,18 @@ def test_streams_read_tables_of_many_files(spark, odd_dir, tmp_path, name):
     assert_same_bag(query(spark, str(tmp_path)).collect(), query(spark, odd_dir).collect())
 
 
-def test_interrupted_commit_is_repeated(spark, tmp_path):
-    tables = CommittedTables(spark, str(tmp_path))
-    lost = tables.attempt_dir(0)
-    tables.write(lost, "t", spark.range(3))
-    # the job stopped while it wrote the marker
-    os.makedirs(tmp_path / "_pending")
-    (tmp_path / "_pending" / "half").write_text("")
-    assert not tables.committed(0)
-    again = tables.attempt_dir(0)
-    tables.write(again, "t", spark.range(5))
-    tables.commit(0, again)
-    assert tables.committed(0) and tables.read("t", spark.range(1).schema).count() == 5
-    with pytest.raises(RuntimeError):
-        tables.commit(0, lost)
+def test_an_interrupted_batch_is_repeated(spark, tmp_path):
+    schema = spark.range(1).schema
+    tables = BatchTables(spark, str(tmp_path), {"t": schema, "done": schema})
+    assert tables.last() == -1 and tables.read("t").count() == 0
+    tables.write("t", spark.range(3), 0)  # the job stopped before the batch was complete
+    tables = BatchTables(spark, str(tmp_path), {"t": schema, "done": schema})
+    assert tables.read("t").count() == 0
+    for _ in range(2):  # a repeated batch replaces itself
+        tables.write("t", spark.range(5), 0)
+        tables.write("done", spark.range(1), 0)
+        assert tables.last() == 0 and tables.read("t").count() == 5
+    assert tables.read("t", before=0).count() == 0
 
 
 def test_unfinished_loops_raise(spark):
