@@ -7,6 +7,8 @@ queries, the GraphML feed tables), and returns a lazy DataFrame.
 
 from __future__ import annotations
 
+import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -290,6 +292,29 @@ def country_shortest_itineraries(spark: SparkSession, tables_dir: str) -> DataFr
     return algorithms.country_shortest_itineraries(load_graph(spark, tables_dir))
 
 
+def strong_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.strong_route_components(load_graph(spark, tables_dir))
+
+
+def airport_triangles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import algorithms
+
+    return algorithms.airport_triangles(load_graph(spark, tables_dir))
+
+
+# When the travellers of the earliest-arrival example set out.
+EXAMPLE_START = datetime.datetime(2026, 6, 8, 6, tzinfo=datetime.timezone.utc)
+
+
+def earliest_arrival_at_sea(spark: SparkSession, tables_dir: str, start: datetime.datetime = EXAMPLE_START) -> DataFrame:
+    from aerograph.plans.flights import earliest_arrivals
+    from aerograph.sources.tables import read_table
+
+    return earliest_arrivals(load_graph(spark, tables_dir), read_table(spark, tables_dir, "flights"), start)
+
+
 # -- estimates and audits -------------------------------------------------------------
 
 

@@ -69,6 +69,7 @@ def match_two_hop(g: PropertyGraph) -> DataFrame:
         edge_where={"e": is_route(), "e2": is_route()},
         vertex_columns=["id"],
         edge_columns=["id"],
+        spread_hubs=True,
     )
     return m.select(
         F.col("e.id").alias("e_id"),
