@@ -1,8 +1,9 @@
 """Removing word sequences that occurred before, anywhere in a corpus.
 
-Windows of words are the edges of a De Bruijn graph.  Runs of edges around one anchor are
-compacted to paths (see ``repeats``).  A path that repeats is removed as a whole.  Where
-paths branch, those that come first are opened into single edges, and these are compared.
+Windows of words could be the edges of a De Bruijn graph, but a row for each would be many
+times the corpus.  Instead each document is cut into runs of windows around one anchor (see
+``repeats``), and a run that occurred before is removed as a whole.  Where runs around an
+anchor differ, those that come first are opened into single windows, and these are compared.
 """
 
 from __future__ import annotations
@@ -14,8 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
-from aerograph.llm.hashing import BYTE_CODES, Stretches, text_bytes, word_bounds, word_codes
+from aerograph.llm.hashing import Stretches, text_bytes
 from aerograph.llm.repeats import paths_of, placed, repeated_paths
 from aerograph.llm.tables import as_before, by_doc, spool
 
@@ -23,6 +25,20 @@ from aerograph.llm.tables import as_before, by_doc, spool
 ANCHOR_WORDS = 5
 
 
+def words_in(text: str | None) -> list[bytes]:
+    return text_bytes(text).tobytes().split()
+
+
+def codes_of(words: list[bytes]) -> np.ndarray:
+    """One hash per word.  Sums over letters, which do for short stretches, can be equal for
+    long words that differ."""
+    return np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
+
+
+def word_codes(text: str | None) -> np.ndarray:
+    return codes_of(words_in(text))
+
+
 def windows_in(starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
     """All numbers from each start to before its end."""
     sizes = ends - starts
@@ -57,11 +73,10 @@ def cut_udf(window: int):
         for columns in batches:
             out = []
             for text, paths, edges in zip(*columns):
-                data = text_bytes(text)
-                words = data.tobytes().split()
+                words = words_in(text)
                 removed = np.zeros(len(words), bool)
                 if paths is not None or edges is not None:
-                    codes = Stretches(BYTE_CODES[data])(*word_bounds(data))
+                    codes = codes_of(words)
                     own = paths_of(codes, window, ANCHOR_WORDS)
                     whole = np.isin(placed(own.contents, own.starts), [] if paths is None else paths)
                     single = Stretches(codes).every(window)
