@@ -9,15 +9,16 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from aerograph.llm.hashing import Stretches, byte_codes, text_bytes
+from aerograph.llm.hashing import BYTE_CODES, Stretches, byte_codes, text_bytes
 from aerograph.llm.repeats import paths_of, repeated_paths
 from aerograph.llm.spans import windows_in
 from aerograph.llm.tables import as_before, by_doc, spool
 from aerograph.operators.joins import broadcast_if_small
 from aerograph.session import materialize
 
-#: Bytes of the stretch that files a string.
-ANCHOR_BYTES = 16
+#: Bytes of the stretch that files a string.  Longer ones are shared by fewer strings that
+#: differ, shorter ones make fewer paths.
+ANCHOR_BYTES = 24
 #: Text bytes that are sorted at a time.
 BLOCK_BYTES = 1 << 22
 #: The pieces around an anchor that has more of them are dealt out string by string.
@@ -132,7 +133,20 @@ def earlier_strings(window: int):
     """For mapInPandas over (anchor, doc, path, piece), sorted by anchor: for each piece
     that has strings of an earlier document, where in it they start."""
 
+    def related(block: pd.DataFrame) -> pd.DataFrame:
+        """The pieces with a string whose hash occurs twice; the others share none."""
+        sizes = block["piece"].str.len().to_numpy(np.int64)
+        owner = np.repeat(np.arange(len(block)), sizes)
+        hashes = Stretches(BYTE_CODES[np.frombuffer(b"".join(block["piece"]), np.uint8)]).every(window)
+        at = np.flatnonzero(owner[: len(hashes)] == owner[window - 1 :])
+        order = np.argsort(hashes[at])
+        twin = np.flatnonzero(np.diff(hashes[at][order]) == 0)
+        return block.iloc[np.unique(owner[at[order[np.concatenate([twin, twin + 1])]]])]
+
     def compare(block: pd.DataFrame) -> pd.DataFrame:
+        block = related(block)
+        if block.empty:
+            return pd.DataFrame(columns=["doc", "path", "strings"], dtype=object)
         sizes = block["piece"].str.len().to_numpy(np.int64)
         ends = np.cumsum(sizes)
         text = np.frombuffer(b"".join(block["piece"]), np.uint8)
