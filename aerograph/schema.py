@@ -53,19 +53,6 @@ EDGE_SCHEMA = T.StructType(
     + [T.StructField(name, dtype, name != "labelE") for name, dtype in EDGE_PROPERTIES]
 )
 
-# GraphML ``attr.type`` names of the target types.
-GRAPHML_TYPE_NAMES = {
-    T.StringType(): "string",
-    T.IntegerType(): "int",
-    T.LongType(): "long",
-    T.DoubleType(): "double",
-}
-
-
-def required_columns(schema: T.StructType) -> list[str]:
-    return [f.name for f in schema.fields if not f.nullable]
-
-
 def conform(df: DataFrame, schema: T.StructType, check_required: bool = True) -> DataFrame:
     """Select ``schema``'s columns in order, cast to its types, and fill absent
     columns with typed nulls.  With ``check_required`` a null in a non-nullable
