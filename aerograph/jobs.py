@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from aerograph.plans import containment, routes, structure
 from aerograph.session import materialize, scratch_path
 from aerograph.sources import reports
-from aerograph.sources.tables import load_graph
+from aerograph.sources.tables import EDGE_TABLE, load_graph, table_path
 
 
 # -- routes -----------------------------------------------------------------------
@@ -292,6 +292,12 @@ def country_shortest_itineraries(spark: SparkSession, tables_dir: str) -> DataFr
     return algorithms.country_shortest_itineraries(load_graph(spark, tables_dir))
 
 
+def route_alternatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans import alternatives
+
+    return alternatives.route_alternatives(load_graph(spark, tables_dir))
+
+
 def strong_route_components(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerograph.plans import algorithms
 
@@ -336,9 +342,11 @@ route_distance_audit = _estimates("route_distance_audit")
 
 # -- streaming ------------------------------------------------------------------------------
 
-# patterns, so that a table may be one file or a folder of part files
-EDGE_TABLE = "graph_edges.parquet*"
-DELIVERY_TABLE = "graphml_files.parquet*"
+
+def _stream_path(tables_dir: str, name: str) -> str:
+    """A pattern that fits one table only.  A stream takes a folder of part files by its
+    path, but a table in one file only by a pattern."""
+    return table_path(tables_dir, name)[:-1] + "[t]"
 
 
 def _run_stream(spark: SparkSession, result: DataFrame, purpose: str) -> DataFrame:
@@ -356,7 +364,7 @@ def streaming_direct_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerograph.sources.tables import read_table
     from aerograph.streaming import routes as sroutes
 
-    edges = sroutes.edge_stream(spark, f"{tables_dir}/{EDGE_TABLE}")
+    edges = sroutes.edge_stream(spark, _stream_path(tables_dir, EDGE_TABLE))
     result = sroutes.direct_routes_stream(edges, read_table(spark, tables_dir, "graph_vertices"))
     return _run_stream(spark, result, "stream-direct-routes")
 
@@ -368,7 +376,7 @@ def streaming_one_stop_routes(spark: SparkSession, tables_dir: str) -> DataFrame
     from aerograph.streaming import routes as sroutes
 
     result = sroutes.one_stop_routes_stream(
-        lambda: sroutes.edge_stream(spark, f"{tables_dir}/{EDGE_TABLE}"),
+        lambda: sroutes.edge_stream(spark, _stream_path(tables_dir, EDGE_TABLE)),
         read_table(spark, tables_dir, "graph_vertices"),
     )
     return _run_stream(spark, result, "stream-one-stop-routes")
@@ -381,11 +389,35 @@ def late_file_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     root = scratch_path(spark, "late-files")
     job = LateFileReport(spark, f"{root}/state")
-    q = job.start(manifest_stream(spark, f"{tables_dir}/{DELIVERY_TABLE}"), f"{root}/checkpoint")
+    q = job.start(manifest_stream(spark, _stream_path(tables_dir, "graphml_files")), f"{root}/checkpoint")
     q.awaitTermination()
     return job.report()
 
 
+def streaming_daily_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Files of each export day, delivered in time and late, with the feed's delivery table
+    read as a stream."""
+    from aerograph.streaming.daily import DailyDeliveries
+    from aerograph.streaming.late_files import manifest_stream
+
+    root = scratch_path(spark, "daily-deliveries")
+    job = DailyDeliveries(spark, f"{root}/state")
+    job.start(manifest_stream(spark, _stream_path(tables_dir, "graphml_files")), f"{root}/checkpoint").awaitTermination()
+    return job.days()
+
+
+def streaming_flight_connections(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One-stop connections into SEA that can be flown, with the flights read as a stream.
+    Flights reported too late go to a table of their own beside the result."""
+    from aerograph.streaming import connections
+
+    flights = lambda: connections.flight_stream(spark, _stream_path(tables_dir, "flights"))
+    root = scratch_path(spark, "flight-connections")
+    for query in connections.start(flights, load_graph(spark, tables_dir), root):
+        query.awaitTermination()
+    return spark.read.parquet(f"{root}/connections")
+
+
 # -- learning --------------------------------------------------------------------------------
 
 

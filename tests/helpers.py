@@ -16,6 +16,7 @@ GRAPH_TABLES = (
     "graphml_keys",
     "graphml_nodes",
     "graphml_edges",
+    "flights",
 )
 
 
