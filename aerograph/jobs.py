@@ -425,3 +425,9 @@ def elevation_imputation(spark: SparkSession, tables_dir: str) -> DataFrame:
     from aerograph.plans.learning import impute_elevations
 
     return impute_elevations(load_graph(spark, tables_dir))
+
+
+def route_link_prediction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    from aerograph.plans.links import predict_routes
+
+    return predict_routes(load_graph(spark, tables_dir))
