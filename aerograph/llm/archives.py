@@ -12,6 +12,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from hashlib import sha1
+from itertools import accumulate
 from urllib.parse import quote
 
 import pandas as pd
@@ -24,6 +25,8 @@ from aerograph.llm.tables import spool
 
 #: Uncompressed bytes after which a frame is closed.
 FRAME_BYTES = 1 << 20
+#: Bytes of records that a task reads back.
+TASK_BYTES = 1 << 25
 #: Magic numbers of the seekable format.
 SKIPPABLE, SEEKABLE = 0x184D2A5E, 0x8F92EAB1
 INDEX = "page_id string, file string, frame int, offset long, length long"
@@ -133,7 +136,7 @@ def read_frames(folder: str):
 
     def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         files, path = open_folder(folder)
-        source, opened, sizes, current, data = None, None, [], None, b""
+        source, opened, sizes, starts, current, data = None, None, [], [], None, b""
         for batch in batches:
             out = []
             for name, frame, offset, length in zip(batch["file"], batch["frame"], batch["offset"], batch["length"]):
@@ -143,19 +146,23 @@ def read_frames(folder: str):
                     n, _, magic = struct.unpack("<IBI", source.read_at(9, size - 9))
                     if magic != SEEKABLE:
                         raise ValueError(f"{name} has no table of frames")
-                    sizes = list(struct.iter_unpack("<II", source.read_at(8 * n, size - 9 - 8 * n)))
+                    sizes = [packed for packed, _ in struct.iter_unpack("<II", source.read_at(8 * n, size - 9 - 8 * n))]
+                    starts = [0, *accumulate(sizes)]
                 if frame != current:
-                    packed = source.read_at(sizes[frame][0], sum(s for s, _ in sizes[:frame]))
-                    current, data = frame, zstandard.decompress(packed)
+                    current, data = frame, zstandard.decompress(source.read_at(sizes[frame], starts[frame]))
                 out.append(parse(data[offset : offset + length]))
             yield pd.DataFrame(out, columns=[c.split()[0] for c in RECORDS.split(", ")])
 
     return read
 
 
-def read_archives(index: DataFrame, folder: str) -> DataFrame:
+def read_archives(index: DataFrame, folder: str, task_bytes: int = TASK_BYTES) -> DataFrame:
     """The records that ``index`` names, from the archives in ``folder``: ``page_id`` (as
     text), ``url``, ``record_type``, ``payload_bytes``, ``payload_digest`` (base32 SHA-1),
-    ``refers_to`` and ``payload`` (null for revisits)."""
-    in_order = index.repartition("file", "frame").sortWithinPartitions("file", "frame", "offset")
+    ``refers_to`` and ``payload`` (null for revisits).
+
+    Frames are dealt out by the size of their records, about ``task_bytes`` to a task: the
+    index itself is so small that Spark would give it to a single one."""
+    size = index.agg(F.sum("length")).first()[0] or 0
+    in_order = index.repartition(1 + size // task_bytes, "file", "frame").sortWithinPartitions("file", "frame", "offset")
     return in_order.mapInPandas(read_frames(folder), RECORDS)
