@@ -193,7 +193,7 @@ def typed_graph_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write the violations of the graph tables to a fresh folder under the checkpoint
     directory, so they are on record before other queries run, and return them."""
     out = scratch_path(spark, "violations")
-    structure.typed_graph_validation(load_graph(spark, tables_dir)).write.parquet(out)
+    structure.typed_graph_validation(load_graph(spark, tables_dir, required=False)).write.parquet(out)
     return spark.read.parquet(out)
 
 

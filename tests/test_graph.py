@@ -68,8 +68,23 @@ def test_match_against_brute_force(spark, g_in):
     assert sorted(x[0] for x in sub) == sorted(k for k, s, d, _ in E if s in ap and d in ap)
 
 
+@pytest.mark.parametrize("column", ["labelV", "src", "labelE", None])
+def test_required_columns(spark, tmp_path, column):
+    row = {"id": 1, "labelV": "airport", "type": "airport", "src": 1, "dst": 1, "labelE": "route", column: None}
+    vertices = [(1, "airport", "airport"), (2, row["labelV"], "airport")]
+    edges = [(1, 1, 1, "route"), (2, row["src"], 1, row["labelE"])]
+    spark.createDataFrame(vertices, "id long, labelV string, type string").write.parquet(f"{tmp_path}/graph_vertices.parquet")
+    spark.createDataFrame(edges, "id long, src long, dst long, labelE string").write.parquet(f"{tmp_path}/graph_edges.parquet")
+    if column:
+        with pytest.raises(ValueError, match=column):
+            load_graph(spark, str(tmp_path))
+        assert load_graph(spark, str(tmp_path), required=False).vertices.count() == 2
+    else:
+        assert load_graph(spark, str(tmp_path)).edges.count() == 2
+
+
 def test_validate_rejects_dangling_edges(spark, odd_dir):
-    load_graph(spark, odd_dir)  # lazy load never checks
+    load_graph(spark, odd_dir)  # only looks for nulls
     with pytest.raises(ValueError, match="dangling"):
         load_graph(spark, odd_dir, validate=True)
 
