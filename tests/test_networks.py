@@ -3,11 +3,13 @@
 import datetime
 import itertools
 import random
+import re
 from collections import Counter, defaultdict
 
 import pytest
 from pyspark.sql import functions as F
 
+from aerograph.operators import graph
 from aerograph.operators.graph import PropertyGraph
 from aerograph.operators.iterative import strong_components, triangles
 from aerograph.plans.flights import earliest_arrivals
@@ -93,3 +95,20 @@ def test_edges_of_a_hub_are_dealt_out(spark):
     _, dealt = g._spread(v.select(F.struct("id").alias("b")), "b.id", e.select(F.struct("src", "dst", "id").alias("e")), "e.dst")
     sizes = [r["count"] for r in dealt.groupBy("e.dst", "_part").count().collect()]
     assert sum(sizes) == 1030 and max(sizes) < 250
+
+
+def test_two_hop_chains_are_complete_when_they_are_put_together(spark, monkeypatch):
+    # edges from and into a busy vertex, which several tasks look up
+    monkeypatch.setattr(graph, "LOOKED_UP_AT_ONCE", 100)
+    edges = [(i, i % 50, 7) for i in range(600)] + [(600 + i, 7, i % 60) for i in range(400)]
+    v = spark.range(50).select("id", F.lit("airport").alias("labelV"))
+    e = spark.createDataFrame(edges, "id long, src long, dst long").withColumn("labelE", F.lit("route"))
+    found = match_two_hop(PropertyGraph(v, e))
+    starting = defaultdict(list)
+    for i, s, d in edges:
+        if d < 50:
+            starting[s].append(i)
+    assert Counter((r["e_id"], r["e2_id"]) for r in found.collect()) == Counter((i, j) for i, _, d in edges if d < 50 for j in starting[d])
+    # the last join makes the chains, so that no other one has to shuffle them
+    joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
+    assert re.search(r"\bb#", joins[0]) and not re.search(r"\bc#", joins[0])
