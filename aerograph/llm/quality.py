@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.llm.tables import without
+from aerograph.operators.joins import broadcast_if_small
 from aerograph.session import materialize
 
 SPACES = r"[\x20\x09-\x0D]+"
@@ -14,12 +15,13 @@ SYMBOLS = r"[#*$%&|<>]"
 #: Rules that reject a document whatever its likelihood.
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
+COUNTS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
 #: Hash buckets of the two multinomials.
 BUCKETS = 1 << 15
-#: About so many trusted documents are used for the target multinomial.
-TRUSTED_ROWS = 20_000
-#: About so many good and so many bad documents, at most, set the lowest ratio that is kept.
-EXAMPLE_ROWS = 2_000
+#: Trusted documents are dealt into so many parts; no document is compared with its own part.
+FOLDS = 5
+#: Ratios of examples are counted in steps of a thousandth.
+RATIO_DIGITS = 3
 
 
 def words_of(text: Column) -> Column:
@@ -36,9 +38,9 @@ def grams_of(docs: DataFrame) -> DataFrame:
     return placed.select(*without(docs, ["words"]), F.explode(both).alias("bucket"))
 
 
-def chance(seed: int) -> Column:
-    """A number from 0 to 1 that depends on ``doc_id`` and ``seed`` only."""
-    return F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 11) / float(1 << 53)
+def fold() -> Column:
+    """The part, from 0 to FOLDS - 1, to which ``doc_id`` belongs."""
+    return F.pmod(F.xxhash64("doc_id"), F.lit(FOLDS)).cast("int")
 
 
 def text_statistics(docs: DataFrame) -> DataFrame:
@@ -80,61 +82,71 @@ def text_statistics(docs: DataFrame) -> DataFrame:
 
 
 def likelihood_ratios(docs: DataFrame, trusted: DataFrame) -> DataFrame:
-    """``bucket, log_ratio``: the log of an n-gram's share in trusted documents over its share in all
-    documents, both smoothed by one count.
-
-    The n-grams of all ``docs`` are counted.  ``trusted`` (doc_id) marks the target; about
-    TRUSTED_ROWS of it are used, by a hash of the id.  The model has BUCKETS numbers
-    whatever the size of the corpus."""
-    ids = trusted.select("doc_id").distinct()
-    rate = TRUSTED_ROWS / max(ids.count(), 1)
-    chosen = ids.where(chance(0) < rate)
-    marked = docs.select("doc_id", "text").join(F.broadcast(chosen.withColumn("trusted", F.lit(1))), "doc_id", "left")
-    words = marked.select("trusted", words_of(F.col("text")).alias("words"))
-    counts = grams_of(words).groupBy("bucket").agg(F.count("*").alias("n"), F.count("trusted").alias("t"))
+    """``bucket, log_ratios``: for each fold, the log of an n-gram's share in the trusted documents of
+    all other folds over its share in all documents, both smoothed by one count.
+
+    The n-grams of all ``docs`` are counted, and all of ``trusted`` (doc_id) mark the target.
+    The model has FOLDS times BUCKETS numbers whatever the size of the corpus."""
+    ids = broadcast_if_small(trusted.select("doc_id").distinct().withColumn("fold", fold()))
+    words = docs.select("doc_id", "text").join(ids, "doc_id", "left").select("fold", words_of(F.col("text")).alias("words"))
+    parts = [f"t{k}" for k in range(FOLDS)]
+    counts = grams_of(words).groupBy("bucket").agg(F.count("*").alias("n"), *[F.count_if(F.col("fold") == k).alias(t) for k, t in enumerate(parts)])
     every = docs.sparkSession.range(BUCKETS).select(F.col("id").cast("int").alias("bucket"))
     cells = materialize(counts.join(every, "bucket", "right").fillna(0))
-    all_n, all_t = cells.agg(F.sum("n"), F.sum("t")).first()
-    share = lambda part, whole: F.ln((F.col(part) + 1) / (whole + BUCKETS))
-    return cells.select("bucket", (share("t", all_t) - share("n", all_n) if all_t else F.lit(0.0)).alias("log_ratio"))
+    total = cells.agg(*[F.sum(c).alias(c) for c in ("n", *parts)]).first()
+    share = lambda part, whole: F.ln((part + 1) / (whole + BUCKETS))
+
+    def log_ratio(own: str) -> Column:
+        others = [t for t in parts if t != own]
+        whole = sum(total[t] for t in others)
+        return share(sum(F.col(t) for t in others), whole) - share(F.col("n"), total["n"]) if whole else F.lit(0.0)
+
+    return cells.select("bucket", F.array(*map(log_ratio, parts)).alias("log_ratios"))
+
+
+def _key() -> list[Column]:
+    """A document's id and a hash of its text, which tells apart documents of one id."""
+    return [F.col("doc_id").alias("key"), F.xxhash64("text").alias("print")]
+
+
+def _joined(rows: DataFrame, figures: DataFrame) -> DataFrame:
+    """``rows`` with the ``figures`` of the same ``key`` and ``print``, if there are any."""
+    theirs = figures.withColumnsRenamed({"key": "their_key", "print": "their_print"})
+    same = F.col("key").eqNullSafe(F.col("their_key")) & F.col("print").eqNullSafe(F.col("their_print"))
+    return rows.join(theirs, same, "left").drop("their_key", "their_print")
 
 
 def measure(docs: DataFrame, ratios: DataFrame) -> DataFrame:
-    """``docs`` with the counts of ``text_statistics``, ``ratio`` (the mean log-likelihood
-    ratio of its words and word pairs; null without words) and ``base_failed``."""
-    counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
-    made = [*counts, "ratio", "base_failed"]
-    key = [F.col("doc_id").alias("key"), F.xxhash64("text").alias("print")]
-    grams = grams_of(docs.select(*key, words_of(F.col("text")).alias("words")))
-    scores = grams.join(F.broadcast(ratios), "bucket").groupBy("key", "print").agg(F.avg("log_ratio").alias("ratio"))
+    """``key`` and ``print`` of each of ``docs``, the counts of ``text_statistics``, ``ratio`` (the
+    mean log-likelihood ratio of its words and word pairs; null without words) and
+    ``base_failed``."""
+    grams = grams_of(docs.select(*_key(), fold().alias("fold"), words_of(F.col("text")).alias("words")))
+    ratio = F.avg(F.get("log_ratios", F.col("fold"))).alias("ratio")
+    scores = grams.join(F.broadcast(ratios), "bucket").groupBy("key", "print").agg(ratio)
     # aggregated, so that conditions on the counts aren't pushed into the steps that make
     # them, where whole arrays would be computed anew for each element
-    counted = text_statistics(docs.select(F.struct(*key).alias("row"), "text"))
-    counted = counted.groupBy("row").agg(F.first(F.struct(*counts)).alias("counts")).select("row.*", "counts.*")
+    counted = text_statistics(docs.select(F.struct(*_key()).alias("row"), "text"))
+    counted = counted.groupBy("row").agg(F.first(F.struct(*COUNTS)).alias("counts")).select("row.*", "counts.*")
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
-    own = lambda df, name: df.withColumnsRenamed({"key": f"{name}_key", "print": f"{name}_print"})
-    same = lambda name: F.col("key").eqNullSafe(F.col(f"{name}_key")) & F.col("print").eqNullSafe(F.col(f"{name}_print"))
-    carried = without(docs, made)
-    return (
-        docs.select(*key, F.struct(*carried).alias("row"))
-        .join(own(counted, "counted"), same("counted"), "left")
-        .join(own(scores, "scored"), same("scored"), "left")
-        .withColumn("base_failed", failed)
-        .select(*[F.col("row").getField(c).alias(c) for c in carried], *made)
-    )
+    return _joined(counted, scores).withColumn("base_failed", failed)
 
 
-def best_cut(good: np.ndarray, bad: np.ndarray) -> float:
+def best_cut(good: np.ndarray, bad: np.ndarray, good_n: np.ndarray | None = None, bad_n: np.ndarray | None = None) -> float:
     """The ratio below which documents are rejected: where the share of ``bad`` above it and
     the share of ``good`` below it have the lowest sum, midway between two examples.  If
-    several places are equally good, the lowest; minus infinity if no cut is better than none."""
+    several places are equally good, the lowest; minus infinity if no cut is better than none.
+    ``good_n`` and ``bad_n`` tell how often each ratio occurs (default: once)."""
     if not len(good) or not len(bad):
         return float("-inf")
     values = np.unique(np.concatenate([good, bad]))
     cuts = np.concatenate([[-np.inf], (values[1:] + values[:-1]) / 2])
-    lost = np.searchsorted(np.sort(good), cuts) / len(good)
-    missed = 1 - np.searchsorted(np.sort(bad), cuts) / len(bad)
-    return float(cuts[np.argmin(np.round(lost + missed, 12))])
+
+    def below(ratios, n):
+        order = np.argsort(ratios)
+        sums = np.concatenate([[0], np.cumsum(np.ones(len(ratios)) if n is None else n[order])])
+        return sums[np.searchsorted(ratios[order], cuts)] / sums[-1]
+
+    return float(cuts[np.argmin(np.round(below(good, good_n) + 1 - below(bad, bad_n), 12))])
 
 
 def judge(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None) -> DataFrame:
@@ -142,20 +154,20 @@ def judge(docs: DataFrame, trusted: DataFrame, rejected: DataFrame | None = None
 
     ``ratio`` compares trusted text with the whole corpus (see ``measure``).  A document is
     kept if it passes the fixed rules and its ratio isn't below the cut that best separates
-    good from bad examples (see ``best_cut``).  These are documents that pass the fixed
-    rules: of ``rejected`` (doc_id) and of ``trusted`` (doc_id), about EXAMPLE_ROWS each by
-    a hash of the id.  Good examples, at most half of ``trusted``, don't shape the ratios,
-    so they score like any unseen good text.  Without examples of both kinds only the fixed
-    rules decide.  Columns of the new names are replaced."""
-    model, cut = trusted, float("-inf")
-    if rejected is not None:
-        good, bad = trusted.select("doc_id").distinct(), rejected.select("doc_id").distinct()
-        good_rate, bad_rate = min(0.5, EXAMPLE_ROWS / max(good.count(), 1)), EXAMPLE_ROWS / max(bad.count(), 1)
-        model = good.where(chance(1) >= good_rate)
-        examples = good.where(chance(1) < good_rate).withColumn("good", F.lit(True)).unionAll(bad.where(chance(1) < bad_rate).withColumn("good", F.lit(False)))
-    ratios = likelihood_ratios(docs, model)
+    good from bad examples (see ``best_cut``).  These are all documents of ``trusted`` and of
+    ``rejected`` (doc_id) that pass the fixed rules.  No document shapes the ratios that it is
+    measured by, so good examples score like any unseen good text.  Without examples of both
+    kinds only the fixed rules decide.  Columns of the new names are replaced."""
+    figures = materialize(measure(docs, likelihood_ratios(docs, trusted)))
+    cut = float("-inf")
     if rejected is not None:
-        known = measure(docs.select("doc_id", "text").join(F.broadcast(examples), "doc_id"), ratios)
-        scores = known.where("NOT base_failed AND ratio IS NOT NULL").select("good", "ratio").collect()
-        cut = best_cut(*[np.array([s.ratio for s in scores if s.good == kind]) for kind in (True, False)])
-    return measure(docs.select(*without(docs, ["kept"])), ratios).withColumn("kept", ~F.col("base_failed") & (F.coalesce("ratio", F.lit(0.0)) >= cut))
+        examples = trusted.select("doc_id", F.lit(True).alias("good")).unionAll(rejected.select("doc_id", F.lit(False))).distinct()
+        known = figures.where("NOT base_failed AND ratio IS NOT NULL").join(examples, F.col("key") == F.col("doc_id"))
+        found = known.groupBy("good", F.round("ratio", RATIO_DIGITS).alias("ratio")).agg(F.count("*").alias("n")).collect()
+        sides = [[r for r in found if r.good == kind] for kind in (True, False)]
+        cut = best_cut(*[np.array([r.ratio for r in side]) for side in sides], *[np.array([r.n for r in side]) for side in sides])
+    made = [*COUNTS, "ratio", "base_failed"]
+    carried = without(docs, [*made, "kept"])
+    judged = _joined(docs.select(*_key(), F.struct(*carried).alias("row")), figures)
+    kept = ~F.col("base_failed") & (F.coalesce("ratio", F.lit(0.0)) >= cut)
+    return judged.select(*[F.col("row").getField(c).alias(c) for c in carried], *made, kept.alias("kept"))

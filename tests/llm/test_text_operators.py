@@ -200,6 +200,18 @@ def test_cut_between_good_and_bad():
     assert cut([1.0, 2.0], []) == cut([], [1.0]) == cut([0.0], [0.0]) == float("-inf")
 
 
+def test_all_trusted_documents_are_counted(spark):
+    n = 25_000
+    docs = spark.range(n).select(F.col("id").alias("doc_id"), F.lit("same words").alias("text"))
+    docs = docs.unionByName(spark.createDataFrame([(n, "other")], docs.schema))
+    ratios = quality.likelihood_ratios(docs, docs.where(f"doc_id < {n}").select("doc_id"))
+    folds = Counter(r["f"] for r in docs.where(f"doc_id < {n}").select(quality.fold().alias("f")).collect())
+    # an n-gram that occurs nowhere shows how many were counted: two for each word
+    unseen = ratios.agg(*[F.max(F.col("log_ratios")[k]) for k in range(quality.FOLDS)]).first()
+    for k, found in enumerate(unseen):
+        assert found == pytest.approx(np.log((4 * n + 2 + quality.BUCKETS) / (4 * (n - folds[k]) + quality.BUCKETS)))
+
+
 def test_language_on_held_out_texts(spark):
     # made-up languages that differ in their syllables
     rng = np.random.default_rng(3)
