@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from aerograph import jobs
 from aerograph.schema import EDGE_SCHEMA, conform
+from aerograph.session import materialize
 from aerograph.sources.reports import ROUTE_HEADER, write_text_file
 
 
@@ -54,3 +55,9 @@ def test_route_reports_are_written(spark, odd_dir, tmp_path):
         written = (tmp_path / "now-b1.txt").read_text(encoding="utf-8").split("\n")
         frame = ["One step", "", ROUTE_HEADER, "", "Direct", "", ROUTE_HEADER, ""]
         assert sorted(written) == sorted([r["line"] for r in lines] + frame)
+
+
+def test_small_results_are_kept_in_few_files(spark):
+    groups = spark.range(100).select((F.col("id") % 10).alias("k")).groupBy("k").count()
+    kept = materialize(groups)
+    assert kept.count() == 10 and kept.rdd.getNumPartitions() == 1
