@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from aerograph.operators import graph
 from aerograph.operators.graph import PropertyGraph
 from aerograph.operators.iterative import strong_components, triangles
+from aerograph.plans import estimates, routes, structure
 from aerograph.plans.flights import earliest_arrivals
 from aerograph.plans.structure import match_two_hop
+from aerograph.sources.tables import load_graph
+from tests.helpers import assert_same_bag
 
 
 def made_up_edges(seed, n=40, m=70):
@@ -112,3 +115,17 @@ def test_two_hop_chains_are_complete_when_they_are_put_together(spark, monkeypat
     # the last join makes the chains, so that no other one has to shuffle them
     joins = [line for line in found._jdf.queryExecution().optimizedPlan().toString().splitlines() if "Join" in line]
     assert re.search(r"\bb#", joins[0]) and not re.search(r"\bc#", joins[0])
+
+
+@pytest.mark.parametrize("query", [
+    structure.airport_route_degree,
+], ids=lambda query: query.__name__)
+def test_routes_are_grouped_in_parts_of_bounded_size(spark, sf0001, monkeypatch, query):
+    expected = query(load_graph(spark, sf0001)).collect()
+    monkeypatch.setattr(graph, "GROUPED_AT_ONCE", 1000)
+    g = load_graph(spark, sf0001)
+    found = query(g)
+    parts = -(-g.edges.count() // 1000)
+    assert parts > 1 and re.search(rf"hashpartitioning\(src#\d+L, dst#\d+L, {parts}\), REPARTITION_BY_NUM", found._jdf.queryExecution().executedPlan().toString())
+    assert expected
+    assert_same_bag(found.collect(), expected)
