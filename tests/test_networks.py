@@ -121,6 +121,7 @@ def test_two_hop_chains_are_complete_when_they_are_put_together(spark, monkeypat
     structure.airport_route_degree,
     structure.parallel_route_groups,
     structure.routes_between_countries,
+    structure.route_counts_by_continent_pair,
 ], ids=lambda query: query.__name__)
 def test_routes_are_grouped_in_parts_of_bounded_size(spark, sf0001, monkeypatch, query):
     expected = query(load_graph(spark, sf0001)).collect()
