@@ -18,13 +18,14 @@ QUANTILE_ACCURACY = 10_000
 def approx_distinct_origins(g: PropertyGraph) -> DataFrame:
     """Distinct origin airports per destination airport (self-loops excluded).
 
-    Counted exactly: Spark plans a single distinct count in two phases (distinct
-    ``(dst, src)`` pairs hashed on both columns, then per-``dst`` partial
-    counts), so a hub's origins are spread over many tasks.  A HyperLogLog
+    Counted exactly, in two phases (distinct ``(src, dst)`` pairs hashed on both
+    columns, then per-``dst`` partial counts), so a hub's origins are spread over
+    many tasks.  A HyperLogLog
     sketch would not be cheaper here and miscounts small groups through
     register collisions."""
     e = airport_route_edges(g).where(F.col("src") != F.col("dst"))
-    est = e.groupBy(F.col("dst").alias("id")).agg(F.countDistinct("src").cast("double").alias("origins_est"))
+    pairs = g.dealt_by_ends(e.select("src", "dst")).distinct()
+    est = pairs.groupBy(F.col("dst").alias("id")).agg(F.count("src").cast("double").alias("origins_est"))
     codes = g.vertices.select("id", "code")
     return est.join(codes, "id").select("id", "code", "origins_est")
 
