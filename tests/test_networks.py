@@ -123,6 +123,7 @@ def test_two_hop_chains_are_complete_when_they_are_put_together(spark, monkeypat
     structure.routes_between_countries,
     structure.route_counts_by_continent_pair,
     estimates.approx_distinct_origins,
+    routes.itinerary_counts_by_origin,
 ], ids=lambda query: query.__name__)
 def test_routes_are_grouped_in_parts_of_bounded_size(spark, sf0001, monkeypatch, query):
     expected = query(load_graph(spark, sf0001)).collect()
