@@ -125,6 +125,7 @@ def test_two_hop_chains_are_complete_when_they_are_put_together(spark, monkeypat
     estimates.approx_distinct_origins,
     routes.itinerary_counts_by_origin,
     routes.stopover_ranking,
+    routes.one_stop_only_origins,
 ], ids=lambda query: query.__name__)
 def test_routes_are_grouped_in_parts_of_bounded_size(spark, sf0001, monkeypatch, query):
     expected = query(load_graph(spark, sf0001)).collect()
