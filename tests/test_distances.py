@@ -42,6 +42,13 @@ def test_nearest_points(spark, crowded):
     assert nearest_points(table(places), table(points).limit(0)).count() == 0
 
 
+def test_candidates_stay_with_their_place(spark):
+    """Places are dealt out once; the cubes that a place is compared with aren't."""
+    table = spark.createDataFrame([(i, i % 90 + 0.5, i * 0.7) for i in range(200)], "id long, lat double, lon double")
+    plan = nearest_points(table, table)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Window") > 1 and plan.count("hashpartitioning(site") == 1
+
+
 def test_nearest_direct_airport(spark, sf0001):
     g = load_graph(spark, sf0001)
     airports = {r["id"]: r for r in g.vertices.where("labelV = 'airport'").collect()}
