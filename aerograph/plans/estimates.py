@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from aerograph.functions.geo import haversine_miles
-from aerograph.functions.predicates import is_airport
+from aerograph.functions.predicates import is_airport, is_route
 from aerograph.operators.graph import PropertyGraph
 from aerograph.plans.structure import airport_route_edges
 
@@ -68,7 +68,8 @@ DIST_ABS_TOLERANCE = 1.0
 def route_distance_audit(g: PropertyGraph) -> DataFrame:
     """Route edges between airports with known coordinates whose stated
     distance is missing or off the haversine distance by more than 2% + 1 mile."""
-    e = airport_route_edges(g).select("id", "src", "dst", "dist")
+    e = g.edges.where(is_route()).select("id", "src", "dst", "dist")
+    # finding the coordinates of both ends also tells that they are airports
     a = g.vertices.where(is_airport() & F.col("lat").isNotNull() & F.col("lon").isNotNull())
     s = a.select(F.col("id").alias("src"), F.col("lat").alias("lat1"), F.col("lon").alias("lon1"))
     d = a.select(F.col("id").alias("dst"), F.col("lat").alias("lat2"), F.col("lon").alias("lon2"))

@@ -72,3 +72,9 @@ def test_elevation_lists_are_built_from_a_histogram(spark, sf0001):
     # the first aggregate groups by elevation as well, so no raw list is collected
     assert "collect_list" in text
     assert "array_repeat" in text
+
+
+def test_distance_audit_looks_up_each_end_once(spark, sf0001):
+    text = optimized(jobs.route_distance_audit(spark, sf0001))
+    # the coordinates of an end also tell that it is an airport
+    assert len(re.findall(r"\bJoin \w+", text)) == 2
