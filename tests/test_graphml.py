@@ -86,6 +86,17 @@ def test_ingestion_rules(spark, tmp_out):
     ]
 
 
+def test_declarations_are_dealt_out_once(spark):
+    rows = [("a", "k1", "node", "code", "string", None), ("a", "k2", "node", "elev", "int", "5"), ("a", "k3", "edge", "dist", "int", None), ("b", "k1", "node", "icao", "string", None)]
+    keys = spark.createDataFrame(rows, "file_name string, key_id string, key_for string, attr_name string, attr_type string, default_value string")
+    found = graphml._file_keys(keys, "node")
+    assert found._jdf.queryExecution().executedPlan().toString().count("Exchange") == 1
+    assert {r["file_name"]: (r["kmap"], r["dmap"]) for r in found.collect()} == {
+        "a": ({"k1": "code", "k2": "elev"}, {"elev": "5"}),
+        "b": ({"k1": "icao"}, {}),
+    }
+
+
 def large_file(nodes: int) -> str:
     """A made-up graph: all nodes, then all edges; later nodes replace earlier ones."""
     keys = "".join(
